@@ -38,9 +38,11 @@ class Warehouse:
             return False
 
     # -- reads ---------------------------------------------------------------
-    def read(self, table: str) -> DataFrame:
-        """Read a table; files written with added columns are merged into one schema."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+    def read(self, table: str, merge_schema: bool = False) -> DataFrame:
+        """Read a table. ``merge_schema`` unions the columns of files written with added
+        columns (tables widened by ``append``); it reads every file footer, so it is opt-in."""
+        reader = self.spark.read.option("mergeSchema", "true") if merge_schema else self.spark.read
+        return reader.parquet(self.path(table))
 
     def read_or_empty(self, table: str, spec: TableSpec | None = None) -> DataFrame:
         if self.exists(table):
@@ -73,12 +75,12 @@ class Warehouse:
         reader inferred a wider or narrower type is cast on the way in.
         """
         if self.exists(table):
-            current = self.read(table)
+            current = self.read(table, merge_schema=True)
             types = dict(current.dtypes)
             ordered = [c for c in current.columns if c in df.columns] + [c for c in df.columns if c not in types]
             df = df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in ordered])
         self._writer(df, partition_by).mode("append").parquet(self.path(table))
-        return self.read(table)
+        return self.read(table, merge_schema=True)
 
     def replace_partitions(self, df: DataFrame, table: str, partition_col: str,
                            touched: DataFrame) -> DataFrame:
