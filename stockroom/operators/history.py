@@ -35,7 +35,8 @@ def compact_history(rows: DataFrame, key: str, tracked: Sequence[str],
 
     NULL equals NULL and text compares exactly, so A, B, A stays three rows.
     """
-    return rows.where(_differs_from_previous(key, from_col, tracked))
+    return (rows.withColumn("_differs", _differs_from_previous(key, from_col, tracked))
+            .where(F.col("_differs")).drop("_differs"))
 
 
 def close_versions(versions: DataFrame, key: str, as_of, from_col: str = "effective_from",
@@ -123,3 +124,40 @@ def versions_at(dim: DataFrame, at, from_col: str = "effective_from",
     """The version of each business key valid at instant ``at``; keys not yet started are absent."""
     at_col = utc_timestamp(at) if not isinstance(at, Column) else at
     return dim.where((F.col(from_col) <= at_col) & (at_col < F.col(to_col)))
+
+
+def replay_batches(history: DataFrame, key: str, tracked: Sequence[str], key_col: str, as_of,
+                   batch: str, from_col: str = "effective_from",
+                   attributes: Sequence[str] | None = None) -> DataFrame:
+    """The dimension that merging the batches one by one, oldest first, into an empty target gives.
+
+    ``history`` holds all source rows, each tagged with the ordered ``batch``
+    (a date, e.g. the delivery month) it arrived in. A sequential load keeps
+    every row that survived any merge: for a key touched by batches m1 < m2 < ...,
+    the versions are the union over those batches of the rows that differ from
+    their predecessor among the key's rows delivered up to that batch. This
+    computes that union in one pass instead of one job per batch: each row is
+    paired with the later batches that touched its key (at most the number of
+    batches), compared with its predecessor per batch, and kept if it ever
+    survived. Keys are numbered batch by batch, so a later batch's versions get
+    larger keys, as in a sequential load. Merging any batch again with
+    ``merge_history`` changes nothing.
+    """
+    attributes = list(attributes or tracked)
+    rows = history.select(key, *attributes, from_col, batch)
+    touched = rows.select(key, F.col(batch).alias("_m")).distinct()
+    paired = rows.join(touched, key).where(F.col(batch) <= F.col("_m"))
+    w = Window.partitionBy(key, "_m").orderBy(from_col)
+    changed = [~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)) for c in tracked]
+    survives = F.lag(F.col(from_col)).over(w).isNull()
+    for c in changed:
+        survives = survives | c
+    first_kept = (paired.withColumn("_survives", survives).where(F.col("_survives"))
+                  .groupBy(key, from_col).agg(F.min("_m").alias("_first")))
+    versions = rows.join(first_kept, [key, from_col]).drop(batch)
+    numbered = number_rows(versions, [key, from_col], "_n")
+    # Batch ordinal (days since epoch of the batch date) in the high bits keeps later batches' keys larger.
+    keyed = numbered.withColumn(
+        key_col, (F.unix_date(F.col("_first").cast("date")).cast("long") * F.lit(1 << 32) + F.col("_n")))
+    return close_versions(keyed.drop("_first", "_n"), key, as_of, from_col=from_col).select(
+        key_col, key, *attributes, from_col, "effective_to", "current_flag")

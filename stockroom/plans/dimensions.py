@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import utc_day
 from stockroom.operators.calendar import calendar
-from stockroom.operators.history import build_history, current_versions, merge_history, versions_at
+from stockroom.operators.history import (
+    build_history,
+    current_versions,
+    merge_history,
+    replay_batches,
+    versions_at,
+)
 from stockroom.operators.keys import max_key, number_rows
 from stockroom.plans import params
 from stockroom.plans.silver import (
@@ -163,26 +169,44 @@ def customer_dimension_by_month(spark: SparkSession, silver_customers: DataFrame
 
     Each month merges the full silver history (up to that month) of the
     customers the month delivered, so late versions land in place and stored
-    versions keep their keys. The staged table after each month is the next
-    month's target; a month merged twice changes nothing.
+    versions keep their keys. Each month's result is staged in the shared
+    scratch folder and is the next month's target; the last one overwrites
+    gold.dim_customer. A month merged twice changes nothing.
     """
+    columns = [CUSTOMER.key_col, CUSTOMER.key, *CUSTOMER.tracked, "effective_from", "effective_to",
+               "current_flag"]
     rows = stage(silver_customers.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month")), "silver")
+    # One row per delivery month: a short list.
     months = [r[0] for r in rows.select("_month").distinct().orderBy("_month").collect()]
+    target = wh.read_or_empty(CUSTOMER.table).select(*columns)
     for month in months:
         history = rows.where(F.col("_month") <= F.lit(month))
-        touched = rows.where(F.col("_month") == F.lit(month)).select("customer_id").distinct()
-        merge_dimension(wh, history, CUSTOMER, as_of, touched=touched)
-    return wh.read_or_empty(CUSTOMER.table)
+        touched = rows.where(F.col("_month") == F.lit(month)).select(CUSTOMER.key).distinct()
+        merged = merge_history(target, history, CUSTOMER.key, list(CUSTOMER.tracked), CUSTOMER.key_col, as_of,
+                               touched=touched)
+        target = stage(merged, "dim-month")
+    return wh.overwrite(target, CUSTOMER.table).select(*columns)
+
+
+def customer_dimension_backfill(silver_customers: DataFrame, as_of=params.AS_OF) -> DataFrame:
+    """The customer dimension a month-by-month load reaches, computed in one pass (``replay_batches``)."""
+    rows = silver_customers.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month"))
+    return replay_batches(rows, CUSTOMER.key, list(CUSTOMER.tracked), CUSTOMER.key_col, as_of, "_month")
 
 
 def dim_customer_incremental_job(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                                  as_of=params.AS_OF) -> DataFrame:
-    """Build gold.dim_customer by merging silver customers one delivery month at a time."""
+    """Build gold.dim_customer as loading silver customers one delivery month at a time would.
+
+    The months are replayed in one distributed pass rather than one merge job
+    per month; ``customer_dimension_by_month`` runs the literal monthly merges
+    and gives the same table.
+    """
     wh = _warehouse(spark, warehouse_root)
     silver_rows = clean_customers(read_raw(spark, tables_dir, "customers_raw"))
     cols = [CUSTOMER.key_col, "customer_id", *CUSTOMER.tracked, "effective_from", "effective_to",
             "current_flag"]
-    return customer_dimension_by_month(spark, silver_rows, wh, as_of).select(*cols)
+    return wh.overwrite(customer_dimension_backfill(silver_rows, as_of), CUSTOMER.table).select(*cols)
 
 
 # -- lookups over the customer history -----------------------------------------
