@@ -57,7 +57,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.9g}")
+        return float(value)
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
@@ -71,15 +71,30 @@ def _norm(value):
     return value
 
 
+def _order(row: tuple):
+    """Sort by exact fields first; floats only as a coarse tie-break."""
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    coarse = tuple(f"{v:.6g}" for v in row if isinstance(v, float))
+    return exact, coarse
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_order)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_order)
+
+
+def _close(a, e) -> bool:
+    if isinstance(a, float) and isinstance(e, (float, int)):
+        return math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(e, tuple):
+        return len(a) == len(e) and all(_close(x, y) for x, y in zip(a, e))
+    return a == e
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     assert len(actual) == len(expected), (len(actual), len(expected))
     for a, e in zip(actual, expected):
-        assert a == e, (a, e)
+        assert _close(a, e), (a, e)
