@@ -39,18 +39,25 @@ def _is_record(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col("_corrupt_record").isNull() & F.col(key).isNotNull())
 
 
-def kept_sales(sales_raw: DataFrame) -> DataFrame:
-    """The latest delivery of each sale that passes the quantity rule, typed, with its reject reason.
+# Order of deliveries of one sale: greatest delivery time, then quantity, then unit price (NULL lowest).
+SALES_LATEST_ORDER = ["_ingest_ts", "quantity", "unit_price"]
+
+
+def latest_sales(sales_raw: DataFrame) -> DataFrame:
+    """The latest delivery of each sale_id among rows that are records (not corrupt, with sale_id)."""
+    return latest_per_key(_is_record(sales_raw, "sale_id").drop("_corrupt_record"), ["sale_id"],
+                          [F.col(c) for c in SALES_LATEST_ORDER])
+
+
+def judge_sales(latest: DataFrame) -> DataFrame:
+    """Type the latest delivery of each sale and say what silver does with it.
 
-    Latest = greatest ``_ingest_ts``, then greatest quantity, then greatest
-    unit price (NULL lowest). The quantity rule runs after deduplication, so a
-    latest delivery with NULL or negative quantity removes the sale and an older
-    valid delivery does not come back. ``_reason`` is NULL for a clean sale.
+    ``_removed`` is true when the quantity rule removes the sale (NULL or
+    negative quantity); otherwise ``_reason`` names the first required value
+    that is missing (a reject) or is NULL for a clean sale. Amounts are
+    net = unit_price x quantity, tax = net x tax_rate, gross = net + tax.
     """
-    latest = latest_per_key(
-        _is_record(sales_raw, "sale_id").drop("_corrupt_record"), ["sale_id"],
-        [F.col("_ingest_ts"), F.col("quantity"), F.col("unit_price")])
-    typed = (latest.where(F.col("quantity") >= 0)
+    typed = (latest.withColumn("_removed", F.coalesce(F.col("quantity") < 0, F.lit(True)))
              .withColumn("raw_sale_date", F.col("sale_date"))
              .withColumn("sale_date", iso_date("sale_date"))
              .withColumn("channel", standardize("channel")))
@@ -64,6 +71,16 @@ def kept_sales(sales_raw: DataFrame) -> DataFrame:
             .withColumn("gross_amount", net + net * F.col("tax_rate")))
 
 
+def kept_sales(sales_raw: DataFrame) -> DataFrame:
+    """The latest delivery of each sale that passes the quantity rule, typed, with its reject reason.
+
+    The quantity rule runs after deduplication, so a latest delivery with NULL
+    or negative quantity removes the sale and an older valid delivery does not
+    come back. ``_reason`` is NULL for a clean sale.
+    """
+    return judge_sales(latest_sales(sales_raw)).where(~F.col("_removed")).drop("_removed")
+
+
 def clean_sales(sales_raw: DataFrame) -> DataFrame:
     """Silver sales: one clean row per sale_id with net, tax and gross amounts (unrounded)."""
     return kept_sales(sales_raw).where(F.col("_reason").isNull()).select(*SALES_COLUMNS)
