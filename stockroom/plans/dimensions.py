@@ -74,9 +74,11 @@ def merge_dimension(wh: Warehouse, silver_rows: DataFrame, spec: HistorySpec, as
     """
     attrs = list(spec.tracked)
     columns = [spec.key_col, spec.key, *attrs, "effective_from", "effective_to", "current_flag"]
-    target = wh.read_or_empty(spec.table).select(*columns)
+    stored = wh.exists(spec.table)
+    target = wh.read(spec.table).select(*columns) if stored else wh.read_or_empty(spec.table).select(*columns)
     merged = merge_history(target, silver_rows, spec.key, attrs, spec.key_col, as_of, touched=touched)
-    return wh.overwrite(stage(merged, "dim"), spec.table).select(*columns)
+    # Stage only when the merge reads the table it replaces.
+    return wh.overwrite(stage(merged, "dim") if stored else merged, spec.table).select(*columns)
 
 
 def upsert_type1(target: DataFrame, source: DataFrame, key: str, key_col: str,

@@ -21,9 +21,13 @@ from stockroom.session import new_folder
 class Warehouse:
     """Reads and writes the warehouse's tables by their ``layer.table`` names."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1):
+        """``files_per_partition`` spreads each layout partition (e.g. one day) over that many
+        write tasks and files; raise it when a partition holds far more than one file's worth
+        (about a quarter gigabyte), so a large or hot day is written in parallel."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files_per_partition = files_per_partition
 
     # -- locations ---------------------------------------------------------
     def path(self, table: str) -> str:
@@ -54,10 +58,15 @@ class Warehouse:
     def _writer(self, df: DataFrame, partition_by: Iterable[str] = ()):
         partition_by = list(partition_by)
         if partition_by:
-            # One shuffle by the layout column; adaptive execution splits hot
-            # partitions and merges small ones before files are written.
-            df = df.hint("rebalance", *partition_by)
-            return df.write.partitionBy(*partition_by)
+            # One shuffle by the layout columns, so each partition value is
+            # written by few tasks and lands in few files; the salt spreads a
+            # large value over ``files_per_partition`` tasks.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            keys = [F.col(c) for c in partition_by]
+            if self.files_per_partition > 1:
+                salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.files_per_partition))
+                keys.append(salt)
+            return df.repartition(n, *keys).write.partitionBy(*partition_by)
         return df.write
 
     def overwrite(self, df: DataFrame, table: str, partition_by: Iterable[str] | None = None) -> DataFrame:
