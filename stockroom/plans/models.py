@@ -201,25 +201,29 @@ def demand_forecast_weekly(spark: SparkSession, tables_dir: str, horizon: int =
 
 def product_recommendations(spark: SparkSession, tables_dir: str, n: int = 10,
                             model_folder: str | None = None) -> DataFrame:
-    """Top ``n`` products each customer has not bought yet, from implicit-feedback ALS factors."""
+    """Top ``n`` products each customer has not bought yet, from implicit-feedback ALS factors.
+
+    Customers and products get dense integer ids from the distributed
+    ``number_rows``, so no id list is held on the driver.
+    """
+    from stockroom.operators.keys import number_rows
     sales = Inputs(spark, tables_dir).sales
     bought = sales.groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("float").alias("units"))
-    users = StringIndexer(inputCol="customer_id", outputCol="user").fit(bought)
-    items = StringIndexer(inputCol="product_id", outputCol="item").fit(bought)
-    ratings = items.transform(users.transform(bought)).withColumn("user", F.col("user").cast("int")).withColumn(
-        "item", F.col("item").cast("int"))
+    users = number_rows(bought.select("customer_id").distinct(), ["customer_id"], "user", start=-1)
+    items = number_rows(bought.select("product_id").distinct(), ["product_id"], "item", start=-1)
+    users = users.withColumn("user", F.col("user").cast("int")).cache()
+    items = items.withColumn("item", F.col("item").cast("int")).cache()
+    ratings = bought.join(users, "customer_id").join(items, "product_id")
     als = ALS(userCol="user", itemCol="item", ratingCol="units", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.1, alpha=10.0, coldStartStrategy="drop", seed=42)
     model = als.fit(ratings)
     _save(model, spark, "product-recommendations", model_folder)
-    recs = model.recommendForAllUsers(n * 3).select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    recs = model.recommendForAllUsers(n * 3).select("user", F.explode("recommendations").alias("rec"))
     recs = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
     fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
     top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    to_customer = IndexToString(inputCol="user", outputCol="customer_id", labels=users.labels)
-    to_product = IndexToString(inputCol="item", outputCol="product_id", labels=items.labels)
-    return to_product.transform(to_customer.transform(top)).select("customer_id", "rank", "product_id", "score")
+    return top.join(users, "user").join(items, "item").select("customer_id", "rank", "product_id", "score")
 
 
 # -- customer churn --------------------------------------------------------------------
