@@ -9,24 +9,25 @@ version dated in the future is not current yet and its predecessor still is.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import open_end, utc_timestamp
 from stockroom.operators.keys import max_key, number_rows
+from stockroom.operators.sequence import with_next, with_previous
 
 
-def _differs_from_previous(key: str, from_col: str, tracked: Sequence[str]) -> Column:
-    """True for a key's first row or a row whose tracked values differ from the row before."""
-    w = Window.partitionBy(key).orderBy(from_col)
-    first = F.lag(F.col(from_col)).over(w).isNull()
-    if not tracked:
-        return first
-    changed = reduce(lambda a, b: a | b,
-                     [~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)) for c in tracked])
-    return first | changed
+def mark_changes(rows: DataFrame, keys: Sequence[str] | str, from_col: str, tracked: Sequence[str],
+                 out: str = "_change") -> DataFrame:
+    """Add ``out``: true for a key's first row or a row whose tracked values differ from
+    the previous row's (NULL equals NULL, text compared exactly)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    prev = with_previous(rows, keys, from_col, list(tracked), prefix="_prev_")
+    change = F.col(f"_prev_{from_col}").isNull()
+    for c in tracked:
+        change = change | ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    return prev.withColumn(out, change).drop(*[f"_prev_{c}" for c in [from_col, *tracked]])
 
 
 def compact_history(rows: DataFrame, key: str, tracked: Sequence[str],
@@ -35,17 +36,15 @@ def compact_history(rows: DataFrame, key: str, tracked: Sequence[str],
 
     NULL equals NULL and text compares exactly, so A, B, A stays three rows.
     """
-    return (rows.withColumn("_differs", _differs_from_previous(key, from_col, tracked))
-            .where(F.col("_differs")).drop("_differs"))
+    return mark_changes(rows, key, from_col, tracked).where(F.col("_change")).drop("_change")
 
 
 def close_versions(versions: DataFrame, key: str, as_of, from_col: str = "effective_from",
                    to_col: str = "effective_to", flag_col: str = "current_flag") -> DataFrame:
     """Set each version's end to the next version's start (or the open end) and its current flag."""
-    w = Window.partitionBy(key).orderBy(from_col)
     as_of_col = utc_timestamp(as_of) if not isinstance(as_of, Column) else as_of
-    end = F.coalesce(F.lead(F.col(from_col)).over(w), open_end())
-    return (versions.withColumn(to_col, end)
+    nexts = with_next(versions, [key], from_col, "_next_from")
+    return (nexts.withColumn(to_col, F.coalesce(F.col("_next_from"), open_end())).drop("_next_from")
             .withColumn(flag_col, (F.col(from_col) <= as_of_col) & (as_of_col < F.col(to_col))))
 
 
@@ -75,8 +74,7 @@ def merge_history(target: DataFrame, history: DataFrame, key: str, tracked: Sequ
     untouched = target.join(touched, key, "left_anti").select(key_col, key, *attributes, from_col)
 
     stored_starts = stored.select(key, from_col, F.col(key_col).alias("_stored_key"))
-    marked = (source.withColumn("_change", _differs_from_previous(key, from_col, tracked))
-              .join(stored_starts, [key, from_col], "left"))
+    marked = mark_changes(source, key, from_col, tracked).join(stored_starts, [key, from_col], "left")
     kept = marked.where(F.col("_change") | F.col("_stored_key").isNotNull()).drop("_change")
     orphans = (stored.join(source.select(key, from_col), [key, from_col], "left_anti")
                .withColumnRenamed(key_col, "_stored_key"))
@@ -147,12 +145,8 @@ def replay_batches(history: DataFrame, key: str, tracked: Sequence[str], key_col
     rows = history.select(key, *attributes, from_col, batch)
     touched = rows.select(key, F.col(batch).alias("_m")).distinct()
     paired = rows.join(touched, key).where(F.col(batch) <= F.col("_m"))
-    w = Window.partitionBy(key, "_m").orderBy(from_col)
-    changed = [~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)) for c in tracked]
-    survives = F.lag(F.col(from_col)).over(w).isNull()
-    for c in changed:
-        survives = survives | c
-    first_kept = (paired.withColumn("_survives", survives).where(F.col("_survives"))
+    survivors = mark_changes(paired, [key, "_m"], from_col, tracked, out="_survives")
+    first_kept = (survivors.where(F.col("_survives"))
                   .groupBy(key, from_col).agg(F.min("_m").alias("_first")))
     versions = rows.join(first_kept, [key, from_col]).drop(batch)
     numbered = number_rows(versions, [key, from_col], "_n")

@@ -19,6 +19,7 @@ from stockroom.operators.history import (
 from stockroom.operators.keys import max_key, number_rows
 from stockroom.plans import params
 from stockroom.plans.silver import (
+    CLEAN_CUSTOMERS_SQL,
     _warehouse,
     clean_billing,
     clean_customers,
@@ -275,3 +276,27 @@ def customer_version_counts(spark: SparkSession, tables_dir: str, as_of=params.A
         for c, out in names.items()])
     return flagged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"), *[F.sum(out).cast("long").alias(out) for out in names.values()])
+
+
+# The customer history as plain SQL (surrogate keys aside): silver customers,
+# rows equal to their predecessor dropped, intervals closed by the next start.
+CUSTOMER_HISTORY_SQL = """
+WITH silver AS ({silver}),
+marked AS (
+  SELECT customer_id, name, email, phone, country, is_active, effective_from,
+         lag(effective_from) OVER w IS NULL
+         OR name IS DISTINCT FROM lag(name) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+         OR phone IS DISTINCT FROM lag(phone) OVER w OR country IS DISTINCT FROM lag(country) OVER w
+         OR is_active IS DISTINCT FROM lag(is_active) OVER w AS changed
+  FROM silver WINDOW w AS (PARTITION BY customer_id ORDER BY effective_from)
+), versions AS (
+  SELECT customer_id, name, email, phone, country, is_active, effective_from,
+         coalesce(lead(effective_from) OVER (PARTITION BY customer_id ORDER BY effective_from),
+                  TIMESTAMPTZ '9999-12-31 23:59:59+00') AS effective_to
+  FROM marked WHERE changed
+)
+SELECT customer_id, name, email, phone, country, is_active, effective_from, effective_to,
+       effective_from <= TIMESTAMPTZ '2025-02-01 00:00:00+00'
+       AND TIMESTAMPTZ '2025-02-01 00:00:00+00' < effective_to AS current_flag
+FROM versions
+""".format(silver=CLEAN_CUSTOMERS_SQL)
