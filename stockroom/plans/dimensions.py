@@ -266,14 +266,14 @@ def customer_changes_between(spark: SparkSession, tables_dir: str,
 
 def customer_version_counts(spark: SparkSession, tables_dir: str, as_of=params.AS_OF) -> DataFrame:
     """Per customer: versions held and how often each tracked column changed between versions."""
+    from stockroom.operators.sequence import with_previous
     dim = customer_history(spark, tables_dir, as_of)
-    w = Window.partitionBy("customer_id").orderBy("effective_from")
     names = {"name": "name_changes", "email": "email_changes", "phone": "phone_changes",
              "country": "country_changes", "is_active": "active_changes"}
-    flagged = dim.select("customer_id", *[
-        F.when(F.lag(F.col("effective_from")).over(w).isNotNull()
-               & ~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)), 1).otherwise(0).alias(out)
-        for c, out in names.items()])
+    prev = with_previous(dim, ["customer_id"], "effective_from", list(names))
+    flagged = prev.select("customer_id", *[
+        F.when(F.col("_prev_effective_from").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), 1)
+        .otherwise(0).alias(out) for c, out in names.items()])
     return flagged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"), *[F.sum(out).cast("long").alias(out) for out in names.values()])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import utc_timestamp
@@ -96,10 +96,13 @@ def history_violations(dim: DataFrame, name: str, key: str, key_col: str, as_of=
     through its immediate predecessor when intervals are well formed, and any
     other overlap also shows as an overlap with the next version.
     """
-    w = Window.partitionBy(key).orderBy("effective_from", "effective_to")
-    nxt_from = F.lead("effective_from").over(w)
-    steps = dim.select(key, key_col, "effective_from", "effective_to", "current_flag",
-                       nxt_from.alias("_next_from"))
+    from stockroom.operators.sequence import with_next
+    steps = with_next(dim.where(F.col(key).isNotNull() & F.col("effective_from").isNotNull())
+                      .select(key, key_col, "effective_from", "effective_to", "current_flag"),
+                      [key], "effective_from", "_next_from").unionByName(
+        dim.where(F.col(key).isNull() | F.col("effective_from").isNull())
+        .select(key, key_col, "effective_from", "effective_to", "current_flag",
+                F.lit(None).cast("timestamp").alias("_next_from")))
     as_of_col = utc_timestamp(as_of)
     per_key = steps.groupBy(key).agg(
         F.count_if(F.col("current_flag")).alias("_current"), F.min("effective_from").alias("_first"))

@@ -259,10 +259,11 @@ def price_deviation_report(spark: SparkSession, tables_dir: str, threshold: floa
 
 def price_history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: price versions, first start, price range, current price and largest single increase."""
+    from stockroom.operators.sequence import with_previous
     dim = Inputs(spark, tables_dir).dim_pricing
-    w = Window.partitionBy("product_id").orderBy("effective_from")
-    prev = F.lag("list_price").over(w)
-    steps = dim.withColumn("_inc", F.when(prev != 0, F.col("list_price") / prev - 1))
+    prev = F.col("_prev_list_price")
+    steps = with_previous(dim, ["product_id"], "effective_from", ["list_price"]).withColumn(
+        "_inc", F.when(prev != 0, F.col("list_price") / prev - 1))
     return steps.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("versions"), F.min("effective_from").alias("first_effective_from"),
         F.min("list_price").alias("min_list_price"), F.max("list_price").alias("max_list_price"),

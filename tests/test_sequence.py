@@ -33,3 +33,23 @@ def test_customer_history_matches_sql(spark, mid_dir):
     got = dim.drop("customer_key")
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(mid_dir), dimensions.CUSTOMER_HISTORY_SQL))
     assert dim.select("customer_key").distinct().count() == dim.count()
+
+
+def test_version_counts_match_a_plain_window(spark, small_dir):
+    from stockroom.plans.inputs import Inputs
+    got = {r.customer_id: tuple(r)[1:] for r in dimensions.customer_version_counts(spark, small_dir).collect()}
+    dim = Inputs(spark, small_dir).dim_customer
+    w = Window.partitionBy("customer_id").orderBy("effective_from")
+    cols = ["name", "email", "phone", "country", "is_active"]
+    flags = dim.select("customer_id", *[
+        F.when(F.lag("effective_from").over(w).isNotNull() & ~F.col(c).eqNullSafe(F.lag(c).over(w)), 1)
+        .otherwise(0).alias(c) for c in cols])
+    want = {r.customer_id: tuple(r)[1:] for r in flags.groupBy("customer_id").agg(
+        F.count(F.lit(1)), *[F.sum(c).cast("long") for c in cols]).collect()}
+    assert got == want
+
+
+def test_dimensions_have_no_integrity_violations(spark, small_dir):
+    from stockroom.plans.quality import dimension_integrity_check
+    rows = dimension_integrity_check(spark, small_dir).collect()
+    assert len(rows) == 18 and all(r.violations == 0 for r in rows)
