@@ -20,6 +20,7 @@ from stockroom.operators.keys import max_key, number_rows
 from stockroom.plans import params
 from stockroom.plans.silver import (
     CLEAN_CUSTOMERS_SQL,
+    CLEAN_PRODUCTS_SQL,
     _warehouse,
     clean_billing,
     clean_customers,
@@ -300,3 +301,24 @@ SELECT customer_id, name, email, phone, country, is_active, effective_from, effe
        AND TIMESTAMPTZ '2025-02-01 00:00:00+00' < effective_to AS current_flag
 FROM versions
 """.format(silver=CLEAN_CUSTOMERS_SQL)
+
+
+# The product history as plain SQL (surrogate keys aside).
+PRODUCT_HISTORY_SQL = """
+WITH silver AS ({silver}),
+marked AS (
+  SELECT product_id, title, category, isbn, brand, effective_from,
+         lag(effective_from) OVER w IS NULL
+         OR title IS DISTINCT FROM lag(title) OVER w OR category IS DISTINCT FROM lag(category) OVER w
+         OR isbn IS DISTINCT FROM lag(isbn) OVER w OR brand IS DISTINCT FROM lag(brand) OVER w AS changed
+  FROM silver WINDOW w AS (PARTITION BY product_id ORDER BY effective_from)
+), versions AS (
+  SELECT product_id, title, category, isbn, brand, effective_from,
+         coalesce(lead(effective_from) OVER (PARTITION BY product_id ORDER BY effective_from),
+                  TIMESTAMPTZ '9999-12-31 23:59:59+00') AS effective_to
+  FROM marked WHERE changed
+)
+SELECT *, effective_from <= TIMESTAMPTZ '2025-02-01 00:00:00+00'
+          AND TIMESTAMPTZ '2025-02-01 00:00:00+00' < effective_to AS current_flag
+FROM versions
+""".format(silver=CLEAN_PRODUCTS_SQL)

@@ -14,7 +14,8 @@ from stockroom.functions.columns import month_start, utc_midnight
 from stockroom.operators.history import current_versions, version_at
 from stockroom.plans import params
 from stockroom.plans.inputs import Inputs
-from stockroom.plans.silver import CLEAN_BILLING_SQL, CLEAN_SALES_SQL
+from stockroom.plans.dimensions import CUSTOMER_HISTORY_SQL, PRODUCT_HISTORY_SQL
+from stockroom.plans.silver import CLEAN_BILLING_SQL, CLEAN_CUSTOMERS_SQL, CLEAN_SALES_SQL
 
 
 def _at_midnight(sales: DataFrame) -> DataFrame:
@@ -530,3 +531,132 @@ SELECT coalesce(b.billing_id, l.billing_id) AS billing_id, coalesce(l.lines, 0)
             WHEN abs(b.billed_amount - l.lines_gross) <= 0.01 THEN 'match' ELSE 'mismatch' END AS state
 FROM billed b FULL OUTER JOIN lines l ON b.billing_id = l.billing_id
 """
+
+# Gross sales, quantity and lines by year, current product category and channel.
+GROSS_SALES_BY_YEAR_CATEGORY_CHANNEL_SQL = f"""
+WITH clean_sales AS ({CLEAN_SALES_SQL}),
+products AS ({PRODUCT_HISTORY_SQL}),
+current_category AS (SELECT product_id, category FROM products WHERE current_flag)
+SELECT year(s.sale_date)::INTEGER AS year, c.category, s.channel, count(*) AS transaction_count,
+       sum(s.quantity)::BIGINT AS total_quantity, sum(s.gross_amount) AS total_gross_amount
+FROM clean_sales s LEFT JOIN current_category c USING (product_id)
+GROUP BY 1, 2, 3
+"""
+
+# Late deliveries per sale month.
+LATE_ARRIVING_SALES_SQL = f"""
+WITH clean_sales AS ({CLEAN_SALES_SQL}),
+lags AS (SELECT date_trunc('month', sale_date)::DATE AS month,
+                epoch_us(_ingest_ts) - epoch_us(sale_date::TIMESTAMP) AS lag_us FROM clean_sales)
+SELECT month, count(*) AS lines, count(*) FILTER (WHERE lag_us >= 72 * 3600000000) AS late_lines,
+       (count(*) FILTER (WHERE lag_us >= 72 * 3600000000)) / count(*) AS late_share,
+       max(floor(lag_us / 86400000000))::INTEGER AS max_lag_days
+FROM lags GROUP BY month
+"""
+
+# Monthly revenue by payment method and invoice status.
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH clean_sales AS ({CLEAN_SALES_SQL}), billing AS ({CLEAN_BILLING_SQL})
+SELECT date_trunc('month', s.sale_date)::DATE AS month, coalesce(b.payment_method, 'unknown') AS payment_method,
+       coalesce(b.status, 'unknown') AS status, count(*) AS lines, count(DISTINCT s.billing_id) AS invoices,
+       sum(s.gross_amount) AS gross_revenue
+FROM clean_sales s LEFT JOIN billing b USING (billing_id) GROUP BY 1, 2, 3
+"""
+
+# Monthly gross revenue, its refunded, failed and pending parts, and what was collected.
+NET_REVENUE_AFTER_REFUNDS_SQL = f"""
+WITH clean_sales AS ({CLEAN_SALES_SQL}), billing AS ({CLEAN_BILLING_SQL}),
+m AS (
+  SELECT date_trunc('month', s.sale_date)::DATE AS month, sum(s.gross_amount) AS gross_revenue,
+         coalesce(sum(s.gross_amount) FILTER (WHERE b.status = 'refunded'), 0.0) AS refunded,
+         coalesce(sum(s.gross_amount) FILTER (WHERE b.status = 'failed'), 0.0) AS failed,
+         coalesce(sum(s.gross_amount) FILTER (WHERE b.status = 'pending'), 0.0) AS pending
+  FROM clean_sales s LEFT JOIN billing b USING (billing_id) GROUP BY 1
+)
+SELECT *, gross_revenue - refunded - failed - pending AS collected FROM m
+"""
+
+# Products priced in several currencies on one date.
+PRICING_CURRENCY_CONFLICTS_SQL = """
+WITH rows AS (
+  SELECT product_id, TRY_CAST(effective_date AS DATE) AS price_effective_date, upper(trim(currency, ' ')) AS currency
+  FROM pricing_raw
+  WHERE _corrupt_record IS NULL AND product_id IS NOT NULL AND currency IS NOT NULL
+    AND regexp_full_match(effective_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)
+SELECT product_id, price_effective_date, list_sort(list(DISTINCT currency)) AS currencies, count(*) AS records
+FROM rows WHERE price_effective_date IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT currency) >= 2
+"""
+
+# First arrival, final status and settlement time per invoice.
+INVOICE_SETTLEMENT_TIME_SQL = f"""
+WITH billing AS ({CLEAN_BILLING_SQL}),
+per AS (
+  SELECT billing_id, min(_ingest_ts) AS first_seen_ts,
+         min(_ingest_ts) FILTER (WHERE lower(trim(status, ' ')) <> 'pending') AS settled_ts
+  FROM billing_raw WHERE _corrupt_record IS NULL AND billing_id IS NOT NULL GROUP BY billing_id
+)
+SELECT p.billing_id, p.first_seen_ts, b.status AS final_status, p.settled_ts,
+       (epoch_us(p.settled_ts) - epoch_us(p.first_seen_ts)) / 3600000000.0 AS hours_to_settle
+FROM per p LEFT JOIN billing b USING (billing_id)
+"""
+
+# Emails shared by several customer ids.
+DUPLICATE_CUSTOMERS_BY_EMAIL_SQL = f"""
+WITH silver AS ({CLEAN_CUSTOMERS_SQL})
+SELECT email, count(DISTINCT customer_id) AS customers, list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM silver GROUP BY email HAVING count(DISTINCT customer_id) >= 2
+"""
+
+# Holiday, weekend and weekday sales per year over the 2020 to 2030 calendar.
+WEEKEND_HOLIDAY_SALES_SQL = f"""
+WITH clean_sales AS ({CLEAN_SALES_SQL}),
+cal AS (
+  SELECT d::DATE AS sale_date, isodow(d) IN (6, 7) AS is_weekend,
+         d::DATE IN (SELECT holiday_date FROM holidays) AS is_holiday
+  FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)
+),
+typed AS (
+  SELECT s.*, CASE WHEN c.is_holiday THEN 'holiday' WHEN c.is_weekend THEN 'weekend' ELSE 'weekday' END AS day_type
+  FROM clean_sales s JOIN cal c USING (sale_date)
+)
+SELECT year(sale_date)::INTEGER AS year, day_type, count(*) AS lines, sum(gross_amount) AS gross_revenue,
+       count(DISTINCT sale_date) AS sale_days, sum(gross_amount) / count(DISTINCT sale_date) AS revenue_per_day
+FROM typed GROUP BY 1, 2
+"""
+
+# The hundred customers with the highest lifetime spend and their current country.
+TOP_CUSTOMERS_LIFETIME_SQL = f"""
+WITH clean_sales AS ({CLEAN_SALES_SQL}),
+customers AS ({CUSTOMER_HISTORY_SQL}),
+per AS (
+  SELECT customer_id, sum(gross_amount) AS gross_revenue, count(*) AS lines, min(sale_date) AS first_sale_date,
+         max(sale_date) AS last_sale_date
+  FROM clean_sales GROUP BY customer_id
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY gross_revenue DESC, customer_id) AS rank FROM per)
+SELECT r.rank::INTEGER AS rank, r.customer_id, r.gross_revenue, r.lines, r.first_sale_date, r.last_sale_date,
+       c.country
+FROM ranked r LEFT JOIN (SELECT customer_id, country FROM customers WHERE current_flag) c USING (customer_id)
+WHERE r.rank <= 100
+"""
+
+# Sale ids delivered more than once.
+SALES_DUPLICATE_REPORT_SQL = """
+WITH rows AS (
+  SELECT *, {'sale_id': sale_id, 'customer_id': customer_id, 'product_id': product_id, 'billing_id': billing_id,
+             'sale_date': sale_date, 'quantity': quantity, 'unit_price': unit_price, 'tax_rate': tax_rate,
+             'store_id': store_id, 'channel': channel} AS version
+  FROM sales_raw WHERE _corrupt_record IS NULL AND sale_id IS NOT NULL
+),
+per AS (
+  SELECT sale_id, count(*) AS deliveries, count(DISTINCT version) AS distinct_versions,
+         min(_ingest_ts) AS first_ingest_ts, max(_ingest_ts) AS last_ingest_ts
+  FROM rows GROUP BY sale_id HAVING count(*) >= 2
+),
+at_last AS (
+  SELECT r.sale_id, count(DISTINCT r.version) > 1 AS tied_latest
+  FROM rows r JOIN per p ON r.sale_id = p.sale_id AND r._ingest_ts = p.last_ingest_ts GROUP BY r.sale_id
+)
+SELECT p.*, coalesce(a.tied_latest, false) AS tied_latest FROM per p LEFT JOIN at_last a USING (sale_id)
+"""

@@ -318,3 +318,18 @@ FROM ranked
 WHERE rn = 1 AND invoice_id IS NOT NULL AND payment_method IS NOT NULL AND status IS NOT NULL
   AND amount IS NOT NULL
 """
+
+# Silver products as plain SQL.
+CLEAN_PRODUCTS_SQL = """
+WITH ranked AS (
+  SELECT product_id, title, category, isbn, brand, description, _ingest_ts AS effective_from, _ingest_ts,
+         _source_file,
+         row_number() OVER (
+           PARTITION BY product_id, _ingest_ts
+           ORDER BY _source_file DESC, title DESC NULLS LAST, category DESC NULLS LAST, isbn DESC NULLS LAST,
+                    brand DESC NULLS LAST, description DESC NULLS LAST) AS rn
+  FROM products_raw WHERE _corrupt_record IS NULL AND product_id IS NOT NULL
+)
+SELECT product_id, title, category, isbn, brand, description, effective_from, _ingest_ts, _source_file
+FROM ranked WHERE rn = 1 AND title IS NOT NULL AND category IS NOT NULL
+"""

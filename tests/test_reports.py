@@ -19,6 +19,16 @@ ORACLES = [
     (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
     (reports.billing_reconciliation, reports.BILLING_RECONCILIATION_SQL),
     (ingest.ingest_file_audit, ingest.INGEST_FILE_AUDIT_SQL),
+    (reports.gross_sales_by_year_category_channel, reports.GROSS_SALES_BY_YEAR_CATEGORY_CHANNEL_SQL),
+    (reports.late_arriving_sales, reports.LATE_ARRIVING_SALES_SQL),
+    (reports.payment_method_mix, reports.PAYMENT_METHOD_MIX_SQL),
+    (reports.net_revenue_after_refunds, reports.NET_REVENUE_AFTER_REFUNDS_SQL),
+    (reports.pricing_currency_conflicts, reports.PRICING_CURRENCY_CONFLICTS_SQL),
+    (reports.invoice_settlement_time, reports.INVOICE_SETTLEMENT_TIME_SQL),
+    (reports.duplicate_customers_by_email, reports.DUPLICATE_CUSTOMERS_BY_EMAIL_SQL),
+    (reports.weekend_holiday_sales, reports.WEEKEND_HOLIDAY_SALES_SQL),
+    (reports.top_customers_lifetime, reports.TOP_CUSTOMERS_LIFETIME_SQL),
+    (reports.sales_duplicate_report, reports.SALES_DUPLICATE_REPORT_SQL),
 ]
 
 

@@ -39,6 +39,7 @@ def test_trim_keeps_tabs_and_iso_date_is_strict(spark):
 
 
 def test_latest_delivery_wins_and_invalid_latest_removes_sale(spark):
+    # Deliveries made up for the test, including a deliberately broken record.
     rows = [
         # later delivery wins even with a smaller quantity
         ("S1", "C1", "P1", "B1", "2024-01-01", 5, 2.0, 0.1, "ST1", "web", ts(1), "f1", None),
@@ -73,6 +74,7 @@ def test_latest_delivery_wins_and_invalid_latest_removes_sale(spark):
     (silver.clean_customers, silver.CLEAN_CUSTOMERS_SQL, "customers_raw"),
     (silver.clean_pricing, silver.CLEAN_PRICING_SQL, "pricing_raw"),
     (silver.clean_billing, silver.CLEAN_BILLING_SQL, "billing_raw"),
+    (silver.clean_products, silver.CLEAN_PRODUCTS_SQL, "products_raw"),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_silver_matches_sql(spark, clean, sql, raw, scale):
