@@ -103,5 +103,7 @@ def run_rules(df: DataFrame, rules: list[Rule], batch_id: str, table_name: str,
 def require(df: DataFrame, columns: list[str]) -> DataFrame:
     """Stop the job with an error when a required column holds NULL (a NOT NULL check)."""
     bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-    return df.withColumn("_ok", F.when(bad, F.raise_error(F.lit(f"NULL in required columns {columns}")))
-                         ).drop("_ok")
+    # The check is folded into a column the write keeps, so it cannot be pruned away.
+    first = columns[0]
+    checked = F.when(bad, F.raise_error(F.lit(f"NULL in required columns {columns}"))).otherwise(F.col(first))
+    return df.withColumn(first, checked.cast(dict(df.dtypes)[first]))

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators.quality import require
 from stockroom.schemas import TABLES, TableSpec
 from stockroom.session import new_folder
 
@@ -70,7 +71,15 @@ class Warehouse:
         return df.write
 
     def overwrite(self, df: DataFrame, table: str, partition_by: Iterable[str] | None = None) -> DataFrame:
-        """Replace the whole table and return it read back."""
+        """Replace the whole table and return it read back.
+
+        A table with declared NOT NULL columns fails the write on a NULL there
+        (checked inside the same job).
+        """
+        if table in TABLES:
+            required = [c for c in TABLES[table].required if c in df.columns]
+            if required:
+                df = require(df, required)
         if partition_by is None:
             partition_by = TABLES[table].partition_by if table in TABLES else ()
         self._writer(df, partition_by).mode("overwrite").option(
