@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Tables are laid out by day: a few thousand partition folders are listed
+    # faster by the driver than by a distributed job with one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.sql.streaming.stateStore.providerClass":
