@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import utc_timestamp
@@ -88,6 +88,32 @@ DIMENSION_CHECKS = ["overlapping_versions", "gaps", "multiple_current", "missing
                     "null_required"]
 
 
+def overlapping_pairs(dim: DataFrame, key: str, key_col: str) -> DataFrame:
+    """One row, ``overlapping_versions``: pairs of versions of one key whose intervals intersect.
+
+    With a key's versions ordered by (start, surrogate key), version i at
+    position p overlaps exactly the later versions that start before its end:
+    C(end) - p, where C(end) counts the key's versions starting before end.
+    C comes from one running count over the start and end events of the key,
+    so no pairs of versions are formed. Empty or inverted intervals count 0.
+    """
+    dim = dim.where(F.col("effective_from") < F.col("effective_to"))  # empty intervals meet nothing
+    order = Window.partitionBy(key).orderBy("effective_from", key_col)
+    starts = dim.select(key, F.col("effective_from").alias("_t"), F.lit(1).alias("_kind"),
+                        F.row_number().over(order).alias("_pos"), F.col(key_col).alias("_version"))
+    ends = dim.select(key, F.col("effective_to").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast("int"),
+                      F.col(key_col).alias("_version"))
+    events = starts.unionByName(ends.toDF(*starts.columns))
+    running = Window.partitionBy(key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = events.withColumn("_started", F.sum("_kind").over(running))
+    # An end event's running count is C(end); its version's position comes
+    # from the start events, matched by surrogate key.
+    pos = starts.select(key, "_version", F.col("_pos").alias("_p"))
+    per_end = counted.where(F.col("_kind") == 0).drop("_pos").join(pos, [key, "_version"])
+    pairs = F.greatest(F.col("_started") - F.col("_p"), F.lit(0))
+    return per_end.agg(F.coalesce(F.sum(pairs), F.lit(0)).cast("long").alias("overlapping_versions"))
+
+
 def history_violations(dim: DataFrame, name: str, key: str, key_col: str, as_of=params.AS_OF) -> DataFrame:
     """Counts of broken type-2 laws in one dimension, one row per check.
 
@@ -104,11 +130,11 @@ def history_violations(dim: DataFrame, name: str, key: str, key_col: str, as_of=
         .select(key, key_col, "effective_from", "effective_to", "current_flag",
                 F.lit(None).cast("timestamp").alias("_next_from")))
     as_of_col = utc_timestamp(as_of)
+    overlaps = overlapping_pairs(dim.where(F.col(key).isNotNull() & F.col("effective_from").isNotNull()
+                                           & F.col("effective_to").isNotNull()), key, key_col)
     per_key = steps.groupBy(key).agg(
         F.count_if(F.col("current_flag")).alias("_current"), F.min("effective_from").alias("_first"))
     counts = steps.agg(
-        F.count_if(F.col("_next_from").isNotNull() & (F.col("_next_from") < F.col("effective_to")))
-        .alias("overlapping_versions"),
         F.count_if(F.col("_next_from").isNotNull() & (F.col("_next_from") != F.col("effective_to"))).alias("gaps"),
         F.count_if(F.col(key).isNull() | F.col("effective_from").isNull() | F.col("effective_to").isNull()
                    | F.col("current_flag").isNull()).alias("null_required"))
@@ -121,7 +147,7 @@ def history_violations(dim: DataFrame, name: str, key: str, key_col: str, as_of=
         stack = F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("violations"))
                                     for c in one_row.columns]))
         return one_row.select(stack.alias("_c")).select("_c.*")
-    rows = long(counts).unionByName(long(keys)).unionByName(long(dups))
+    rows = long(overlaps).unionByName(long(counts)).unionByName(long(keys)).unionByName(long(dups))
     order = F.array_position(F.array(*[F.lit(c) for c in DIMENSION_CHECKS]), F.col("check_name"))
     return rows.select(F.lit(name).alias("dimension"), "check_name", "violations").orderBy(order)
 

@@ -53,3 +53,19 @@ def test_dimensions_have_no_integrity_violations(spark, small_dir):
     from stockroom.plans.quality import dimension_integrity_check
     rows = dimension_integrity_check(spark, small_dir).collect()
     assert len(rows) == 18 and all(r.violations == 0 for r in rows)
+
+
+def test_overlap_pairs_match_brute_force(spark):
+    from itertools import combinations
+
+    from stockroom.plans.quality import overlapping_pairs
+    def d(day):
+        return dt.datetime(2024, 1, day)
+    rows = [("a", 1, d(1), d(5)), ("a", 2, d(2), d(3)), ("a", 3, d(4), d(9)), ("a", 4, d(9), d(12)),
+            ("b", 5, d(1), d(2)), ("b", 6, d(2), d(3)), ("c", 7, d(1), d(20)), ("c", 8, d(1), d(2)),
+            ("c", 9, d(5), d(5))]
+    df = spark.createDataFrame(rows, "k string, key long, effective_from timestamp, effective_to timestamp")
+    want = sum(1 for x, y in combinations(rows, 2)
+               if x[0] == y[0] and x[2] < x[3] and y[2] < y[3] and x[2] < y[3] and y[2] < x[3])
+    assert want == 3
+    assert overlapping_pairs(df, "k", "key").first()[0] == want
