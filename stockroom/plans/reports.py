@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.columns import month_start, utc_midnight
 from stockroom.operators.history import current_versions, version_at
-from stockroom.plans import params
 from stockroom.plans.inputs import Inputs
 from stockroom.plans.dimensions import CUSTOMER_HISTORY_SQL, PRODUCT_HISTORY_SQL
 from stockroom.plans.silver import CLEAN_BILLING_SQL, CLEAN_CUSTOMERS_SQL, CLEAN_SALES_SQL
