@@ -55,7 +55,13 @@ def scratch_root(spark: SparkSession) -> str:
     A cluster must name it in ``spark.checkpoint.dir``. A local session without
     one gets a fresh private folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A session without a local SparkContext (a remote client): use the
+        # cluster's setting, or a private folder when the session has none.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return configured or tempfile.mkdtemp(prefix="stockroom-")
     current = sc.getCheckpointDir()
     if current:
         return current
