@@ -95,3 +95,18 @@ def test_version_at_keeps_row_count_and_later_version_wins_at_change(spark):
                                   "id string, at timestamp")
     got = sorted((r.id or "", r.at, r.a) for r in version_at(facts, dim, "id", "at", {"a": "a"}).collect())
     assert [g[2] for g in got] == [None, None, "A", "B", None]
+
+
+def test_merging_a_month_again_into_the_backfill_changes_nothing(spark, small_dir):
+    from stockroom.functions.columns import utc_day
+    from stockroom.plans import dimensions, silver
+    from stockroom.sources.tables import read_raw
+    rows = silver.clean_customers(read_raw(spark, small_dir, "customers_raw")).withColumn(
+        "_month", F.trunc(utc_day("_ingest_ts"), "month")).cache()
+    dim = dimensions.customer_dimension_backfill(rows.drop("_month")).cache()
+    month = rows.agg(F.max("_month")).first()[0]
+    history = rows.where(F.col("_month") <= F.lit(month))
+    touched = rows.where(F.col("_month") == F.lit(month)).select("customer_id")
+    again = merge_history(dim, history, "customer_id", list(dimensions.CUSTOMER.tracked), "customer_key", AS_OF,
+                          touched=touched)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, dim.collect()), key=repr)
