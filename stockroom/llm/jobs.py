@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockroom.llm.bpe import decode_documents, encode_documents
 from stockroom.llm.columns import held_out
 from stockroom.llm.exact_dedup import exact_duplicates
+from stockroom.llm.fingerprints import fingerprint_with_next
 from stockroom.llm.language import identify_language, train_language_model
+from stockroom.llm.mixing import mix_sources, word_count
 from stockroom.llm.near_dedup import near_duplicates
+from stockroom.llm.quality import grade_quality, train_quality_model
 from stockroom.llm.secrets import scan_secrets
+from stockroom.llm.substring_dedup import remove_repeated_passages
 from stockroom.llm.toxicity import score_toxicity, train_toxicity_model
 
 
@@ -58,15 +62,53 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
+def published_half(docs: DataFrame) -> Column:
+    """The lower half of the range of ids counts as the published snapshot, the rest as the new batch."""
+    ends = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return F.col("doc_id") <= (0 if ends[0] is None else (ends[0] + ends[1]) // 2)
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Which copy of each text stays. The lower half of the ids counts as published, the rest as the new batch."""
+    """Which copy of each text stays."""
     docs = read(spark, folder, "documents")
-    ends = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    published = F.col("doc_id") <= (0 if ends[0] is None else (ends[0] + ends[1]) // 2)
-    return exact_duplicates(docs, published).select(
+    return exact_duplicates(docs, published_half(docs)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles, directly or through others."""
     return near_duplicates(read(spark, folder, "documents"), percent=85)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected grade of every document: 0 unusable, 1 readable but toxic, 2 good.
+
+    Learned from the labels outside the held-out fifth. ``selected`` marks texts
+    that are more likely usable than not.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(~held_out()).select(
+        "doc_id", (F.col("quality") * (2 - F.coalesce("toxic", F.lit(0)))).alias("grade"))
+    graded = grade_quality(docs, train_quality_model(docs.join(labels, "doc_id")), ["doc_id"])
+    return graded.select("doc_id", held_out().alias("held_out"), "expected_grade", "tail_chances",
+                         F.coalesce(F.get("tail_chances", F.lit(0)) >= 0.5, F.lit(True)).alias("selected"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn for a mixture in which small sources are repeated up to twice, in training order."""
+    docs = read(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", word_count().alias("n_words"))
+    return mix_sources(sized, repeat_limit=2.0, tokens=F.col("n_words"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of a half-replaced copy, and how alike these and the next document are."""
+    found = fingerprint_with_next(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                        "near_edited", "near_next")
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that an earlier one has."""
+    kept = remove_repeated_passages(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -93,12 +93,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
     return mix64((sums[last] - sums[first]) * _power_table(_BASE_INVERSE, len(data) + 1)[first]), bounds
 
 
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start to before its end."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power_table(_BASE, len(words)), dtype=np.uint64, out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(words) + 1)[starts])
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` consecutive words that start at each word; shorter runs at the end are left out."""
-    n = len(words) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    powers = _power_table(_BASE, len(words))
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * powers, dtype=np.uint64, out=sums[1:])
-    return mix64((sums[length:] - sums[:-length]) * _power_table(_BASE_INVERSE, len(words))[:n])
+    starts = np.arange(max(len(words) - length + 1, 0))
+    return span_hashes(words, starts, starts + length)
