@@ -3,8 +3,9 @@
 One permutation scatters the shingles, a second one, shifted circularly by k,
 gives coordinate k of the signature. Documents that agree on a band of
 coordinates become candidates. Texts with equal sets are one class and only
-classes are compared, each with a few leaders of its bucket at a time, so a
-large group never yields all its pairs.
+classes are compared: with two leaders of their bucket, and where that leaves
+more than one component, block by block. A large group never yields all its
+pairs as rows.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from stockroom.llm.columns import add_columns
 from stockroom.llm.words import mix64, run_hashes, slices, word_hashes
-from stockroom.operators.graph import link_components
+from stockroom.operators.graph import components, link_components
 from stockroom.sources.warehouse import stage
 
 SHINGLE = 5  # words
+BLOCK = 1000  # documents; a task compares all pairs of two blocks
+FEATURES = 4096  # shingles compared at once
 BANDS, ROWS = 24, 5  # a pair of similarity 0.85 is missed once in a million, one of 0.8 once in 14,000
 
 
@@ -126,24 +129,73 @@ def _open_buckets(entries: DataFrame) -> DataFrame:
 def _link_buckets(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, label) of all documents linked by a confirmed pair of some bucket.
 
-    Each round compares the members of a bucket with a few leaders outside their
-    component, then retires these leaders: all their links are known. Buckets
-    left with one component are done. Leaders double each round, so that a
-    bucket of unlinked texts ends soon too.
+    First the members of a bucket are compared with two leaders, which are then
+    done. That settles small buckets and most of a group of close copies. Where a
+    bucket still holds texts of several components, every pair left is compared,
+    block by block.
     """
-    links, leaders, labels = None, 2, None
-    while labels is None or not buckets.isEmpty():
-        group = F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.lit(leaders))
-        chosen = buckets.groupBy("key", group.alias("part")).agg(F.min(F.struct("doc_id", "label")).alias("lead")).select(
-            "key", F.col("lead.doc_id").alias("lead"), F.col("lead.label").alias("lead_label"))
-        chosen = stage(chosen, "leaders")
-        pairs = buckets.join(chosen, "key").where("label != lead_label").select(
-            F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct()
-        confirmed = stage(_confirm(pairs, sets, percent), "confirmed")
-        links = confirmed if links is None else links.unionByName(confirmed)
-        labels = link_components(links)
-        rest = buckets.join(chosen.select("key", F.col("lead").alias("doc_id")), ["key", "doc_id"], "left_anti").drop("label")
-        rest = rest.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("label", "doc_id").alias("label"))
-        buckets, leaders = stage(_open_buckets(rest), "buckets"), 2 * leaders
-    return labels
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    chosen = stage(buckets.groupBy("key", part.alias("part")).agg(F.min("doc_id").alias("lead")).select("key", "lead"), "leaders")
+    pairs = buckets.join(chosen, "key").where("doc_id != lead").select(
+        F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct()
+    links = stage(_confirm(pairs, sets, percent), "confirmed")
+    labels = link_components(links)
+    rest = buckets.join(chosen.select("key", F.col("lead").alias("doc_id")), ["key", "doc_id"], "left_anti").drop("label")
+    rest = rest.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    rest = stage(_open_buckets(rest), "buckets")
+    if rest.isEmpty():
+        return labels
+    return link_components(links.unionByName(_compare_all(rest, sets, percent)))
+
+
+def _compare_all(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed pairs (a, b) that connect all linked documents among those that buckets bring together.
+
+    Documents joined by buckets form a zone, zones are cut into blocks of about
+    BLOCK documents, and each task compares two blocks.
+    """
+    zones = stage(components(entries, "doc_id", "key").withColumnRenamed("label", "zone"), "zones")
+    sizes = zones.groupBy("zone").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
+    placed = zones.join(sizes, "zone").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "doc_id", "zone", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        a, b = _spanning_links([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], table["block"].to_numpy(), percent)
+        one, other = table["doc_id"].take(pa.array(a, pa.int64())), table["doc_id"].take(pa.array(b, pa.int64()))
+        return pa.table({"a": one, "b": other})
+
+    kind = dict(entries.dtypes)["doc_id"]
+    return stage(placed.join(sets, "doc_id").groupBy("zone", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}"), "confirmed")
+
+
+def _spanning_links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
+    """Links that connect whatever is similar across two blocks, or within one if there is only one."""
+    sizes = np.array([len(s) for s in sets])
+    _, feature, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner, feature = owner[count[feature] > 1], (np.cumsum(count > 1) - 1)[feature[count[feature] > 1]]
+    order = np.argsort(feature, kind="stable")
+    owner, feature = owner[order], feature[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(feature[-1]) + 1 if len(feature) else 0, FEATURES):
+        low, high = np.searchsorted(feature, [first, first + FEATURES])
+        present = np.zeros((len(sets), FEATURES), np.float32)
+        present[owner[low:high], feature[low:high] - first] = 1
+        common += present @ present.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    if blocks.min() != blocks.max():
+        linked &= blocks[:, None] != blocks
+    a, b, left = [], [], np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        front = [start] if left[start] else []
+        left[start] = False
+        while front:
+            node = front.pop()
+            near = np.flatnonzero(linked[node] & left)
+            left[near] = False
+            a += [node] * len(near)
+            b += near.tolist()
+            front += near.tolist()
+    return a, b
