@@ -20,8 +20,13 @@ from stockroom.sources.warehouse import stage
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in which no language can be seen (no letters) and fills in a missing ``lang``."""
+    """Drops documents in which no language can be seen (no letters) and fills in a missing ``lang``.
+
+    Without a labelled document there is nothing to learn from, and all stay.
+    """
     model = train_language_model(docs.where(~held_out()), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    if not model.languages:
+        return docs
     rest = [c for c in docs.columns if c not in ("text", "lang")]
     # The other columns travel in one, so that none can clash with the prediction.
     rows = docs.select(F.struct(*rest).alias("rest"), "text", "lang")

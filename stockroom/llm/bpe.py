@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from stockroom.llm.columns import add_columns, whole_text
 
 CACHED_WORDS = 600_000
+LONG_WORD = 256  # bytes; longer pre-tokens are rare and encoded one by one
 # English endings that follow an apostrophe and form a pre-token with it.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _NEVER = np.iinfo(np.int64).max
@@ -103,6 +104,7 @@ class BytePairEncoder:
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs], np.int64)
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self.rank_of_key = np.argsort(keys)
+        self.rank_of_pair = {key: rank for rank, key in enumerate(keys.tolist())}
         self.keys = keys[self.rank_of_key]
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                            + ")") if self.special else None
@@ -165,12 +167,43 @@ class BytePairEncoder:
         ends = (4 * np.cumsum(present.reshape(n, side).sum(1))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """The same for one long word, with its tree in plain lists."""
+        n, width = len(word), 1 << (len(word) - 1).bit_length()
+        ids = [int(self.byte_ids[byte]) for byte in word]
+        following, before = list(range(1, n + 1)), list(range(-1, n))
+        leaf = lambda a, b: self.rank_of_pair[pair] * width + a if b < n and (pair := ids[a] << 32 | ids[b]) in self.rank_of_pair else _NEVER
+        tree = [_NEVER] * width + [leaf(i, i + 1) for i in range(n)] + [_NEVER] * (width - n)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def update(place: int, value: int) -> None:
+            node = width + place
+            while node and tree[node] != value:
+                tree[node] = value
+                value, node = min(value, tree[node ^ 1]), node >> 1
+
+        while tree[1] < _NEVER:
+            rank, place = divmod(tree[1], width)
+            gone = following[place]
+            ids[place], ids[gone] = int(self.merged[rank]), -1
+            following[place] = after = following[gone]
+            before[after] = place
+            update(gone, _NEVER)
+            update(place, leaf(place, after))
+            if before[place] >= 0:
+                update(before[place], leaf(before[place], place))
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
     def _learn(self, words: list[str]) -> None:
         """Puts the words' ids into the cache."""
         by_width: dict[int, list[str]] = {}
         for word in words:
             by_width.setdefault(1 << max(1, (len(word.encode()) - 1).bit_length()), []).append(word)
         for width, group in by_width.items():
+            if width > LONG_WORD:
+                self.cache.update((word, self._merge_long(word.encode())) for word in group)
+                continue
             step = max(1, (1 << 17) // width)
             for start in range(0, len(group), step):
                 part = group[start:start + step]

@@ -115,7 +115,7 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select("*", F.posexplode(F.pandas_udf(places, "array<bigint>")("key")).alias("extra", "part"))
-    rows = rows.repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "extra", "key", "text")
+    rows = rows.repartitionByRange(len(cuts) + 1, "part").sortWithinPartitions("part", "extra", "key", "text")
 
     def compare(batches):
         last = None  # doc_id, whether it is an extra row, text and samples of the row before
