@@ -9,12 +9,11 @@ from stockroom.operators.graph import components
 from stockroom.plans.inputs import Inputs
 
 
-def approx_distinct_customers_by_store_day(spark: SparkSession, tables_dir: str,
-                                           relative_sd: float = 0.01) -> DataFrame:
-    """Distinct buying customers per store and day from a HyperLogLog++ sketch (1% standard error)."""
+def approx_distinct_customers_by_store_day(spark: SparkSession, tables_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Distinct buying customers per store and day from a HyperLogLog sketch (0.8% standard error, exact for small groups)."""
     s = Inputs(spark, tables_dir).sales
     return s.groupBy("store_id", "sale_date").agg(
-        F.greatest(F.lit(1), F.approx_count_distinct("customer_id", relative_sd)).cast("long")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_buckets)).cast("long")
         .alias("approx_customers"))
 
 

@@ -245,6 +245,25 @@ def latest_customer_versions(spark: SparkSession, tables_dir: str, n: int = 20,
                       "country", "is_active", "current_flag")
 
 
+def latest_product_and_price_versions(spark: SparkSession, tables_dir: str, n: int = 20, as_of=params.AS_OF) -> DataFrame:
+    """The ``n`` most recently started product and price versions, ranked (ties by product_id), to check the latest loads."""
+    order = [F.col("effective_from").desc(), F.col("product_id").asc()]
+    shown = {"title": "string", "category": "string", "currency": "string", "list_price": "double", "discount": "double",
+             "tax_rate": "double"}
+
+    def latest(name: str, dim: DataFrame) -> DataFrame:
+        top = dim.orderBy(*order).limit(n)
+        own = set(dim.columns) & set({"product": ["title", "category"]}.get(name, list(shown)[2:]))
+        # At most n rows reach this window, so one partition is fine.
+        return top.select(F.lit(name).alias("dimension"), F.row_number().over(Window.orderBy(*order)).alias("rank"), "product_id",
+                          "effective_from", "current_flag",
+                          *[(F.col(c) if c in own else F.lit(None)).cast(kind).alias(c) for c, kind in shown.items()])
+
+    products = dim_product(clean_products(read_raw(spark, tables_dir, "products_raw")), as_of)
+    prices = dim_pricing(clean_pricing(read_raw(spark, tables_dir, "pricing_raw")), as_of)
+    return latest("product", products).unionByName(latest("pricing", prices))
+
+
 def customer_changes_between(spark: SparkSession, tables_dir: str,
                              t1=params.AS_OF.replace(year=2023, month=1),
                              t2=params.AS_OF.replace(year=2024, month=1), as_of=params.AS_OF) -> DataFrame:

@@ -10,8 +10,9 @@ the same split.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import standardize
-from stockroom.operators.history import current_versions
+from stockroom.operators.history import current_versions, versions_at
 from stockroom.operators.latest import latest_per_key
 from stockroom.plans import params
 from stockroom.plans.inputs import Inputs
@@ -127,7 +128,8 @@ def product_category_classifier(spark: SparkSession, tables_dir: str, model_fold
     _save(model, spark, "product-category", model_folder)
     names = IndexToString(inputCol="prediction", outputCol="predicted_category",
                           labels=model.stages[0].labels)
-    return names.transform(model.transform(data.where(test))).select("product_id", "predicted_category")
+    # Without the label indexer: a category that only held-out products have is no error.
+    return names.transform(PipelineModel(model.stages[1:]).transform(data.where(test))).select("product_id", "predicted_category")
 
 
 # -- customer segments ----------------------------------------------------------------
@@ -161,12 +163,12 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 5,
 FORECAST_SCHEMA = "category string, channel string, week_start date, forecast_units double, fitted_on_weeks int"
 
 
-def _holt_forecast(horizon: int, alpha: float = 0.3, beta: float = 0.1):
-    """Holt's linear exponential smoothing of one weekly series, projected ``horizon`` weeks ahead."""
+def _holt_forecast(horizon: int, last_week: dt.date, alpha: float = 0.3, beta: float = 0.1):
+    """Holt's linear exponential smoothing of one weekly series up to ``last_week``, projected ``horizon`` weeks ahead."""
     def fit(pdf):
         import pandas as pd
         pdf = pdf.sort_values("week_start")
-        weeks = pd.date_range(pdf["week_start"].min(), pdf["week_start"].max(), freq="7D")
+        weeks = pd.date_range(pdf["week_start"].min(), last_week, freq="7D")
         units = pdf.set_index(pd.to_datetime(pdf["week_start"]))["units"].reindex(weeks, fill_value=0.0)
         level, trend = float(units.iloc[0]), 0.0
         for y in units.iloc[1:]:
@@ -182,19 +184,25 @@ def _holt_forecast(horizon: int, alpha: float = 0.3, beta: float = 0.1):
     return fit
 
 
-def demand_forecast_weekly(spark: SparkSession, tables_dir: str, horizon: int = 4) -> DataFrame:
+def demand_forecast_weekly(spark: SparkSession, tables_dir: str, horizon: int = 4, as_of=params.AS_OF) -> DataFrame:
     """Forecast units per current product category and channel for the ``horizon`` weeks after the history.
 
-    Weekly units are aggregated in Spark; each (category, channel) series,
-    one row per week, is smoothed in its own pandas group.
+    The history is every clean sale up to ``as_of`` whose day lies at most a year
+    before its delivery, so that mistyped days start no series. All series run to
+    the last week of the whole history. Weekly units are aggregated in Spark;
+    each (category, channel) series, one row per week, is smoothed in its own
+    pandas group.
     """
     inp = Inputs(spark, tables_dir)
     cat = current_versions(inp.dim_product).select("product_id", "category")
-    sales = inp.sales.where(F.col("sale_date").between(F.lit("2022-01-01").cast("date"), F.lit("2024-12-31").cast("date")))
+    delivered = F.to_date("_ingest_ts")
+    sales = inp.sales.where((F.col("sale_date") < F.lit(as_of.date().isoformat()).cast("date"))
+                            & F.col("sale_date").between(F.date_sub(delivered, 365), F.date_add(delivered, 1)))
     weekly = (sales.join(cat, "product_id", "left").fillna({"category": "unknown"})
               .groupBy("category", "channel", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
               .agg(F.sum("quantity").cast("double").alias("units")))
-    return weekly.groupBy("category", "channel").applyInPandas(_holt_forecast(horizon), FORECAST_SCHEMA)
+    last_week = weekly.agg(F.max("week_start")).first()[0]
+    return weekly.groupBy("category", "channel").applyInPandas(_holt_forecast(horizon, last_week), FORECAST_SCHEMA)
 
 
 # -- product recommendations -----------------------------------------------------------
@@ -204,7 +212,9 @@ def product_recommendations(spark: SparkSession, tables_dir: str, n: int = 10,
     """Top ``n`` products each customer has not bought yet, from implicit-feedback ALS factors.
 
     Customers and products get dense integer ids from the distributed
-    ``number_rows``, so no id list is held on the driver.
+    ``number_rows``, so no id list is held on the driver. Customers are scored in
+    groups by how much they have bought: each gets as many candidates as its group
+    has bought at most, and ``n`` more, so ``n`` new ones are always among them.
     """
     from stockroom.operators.keys import number_rows
     sales = Inputs(spark, tables_dir).sales
@@ -218,7 +228,11 @@ def product_recommendations(spark: SparkSession, tables_dir: str, n: int = 10,
               regParam=0.1, alpha=10.0, coldStartStrategy="drop", seed=42)
     model = als.fit(ratings)
     _save(model, spark, "product-recommendations", model_folder)
-    recs = model.recommendForAllUsers(n * 3).select("user", F.explode("recommendations").alias("rec"))
+    depth = F.ceil(F.log2(F.count("*"))).cast("int")
+    depths = ratings.groupBy("user").agg(depth.alias("depth")).cache()
+    parts = [model.recommendForUserSubset(depths.where(F.col("depth") == d), n + 2 ** d)
+             for (d,) in depths.select("depth").distinct().collect()]  # one per power of two
+    recs = reduce(DataFrame.unionByName, parts).select("user", F.explode("recommendations").alias("rec"))
     recs = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
     fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
@@ -241,19 +255,20 @@ def churn_features(sales: DataFrame, customers: DataFrame, until: dt.date) -> Da
 
 
 def customer_churn_model(spark: SparkSession, tables_dir: str, horizon_days: int = 180,
-                         model_folder: str | None = None) -> DataFrame:
+                         model_folder: str | None = None, as_of=params.AS_OF) -> DataFrame:
     """Probability that each active customer buys nothing in the next ``horizon_days``.
 
     Trained on history: features up to a cutoff ``horizon_days`` before the
-    last sale day, label = no purchase after the cutoff. Scored on features up
+    last sale day and the country of that time, label = no purchase after the
+    cutoff. Sales after ``as_of`` don't count. Scored on features up
     to the last sale day, for customers whose current version is active.
     """
-    inp = Inputs(spark, tables_dir)
-    sales = inp.sales.where(F.col("sale_date") <= F.lit(params.AS_OF.date().isoformat()).cast("date"))
+    inp = Inputs(spark, tables_dir, as_of)
+    sales = inp.sales.where(F.col("sale_date") <= F.lit(as_of.date().isoformat()).cast("date"))
     last_day = sales.agg(F.max("sale_date")).first()[0]
     cutoff = last_day - dt.timedelta(days=horizon_days)
     current = current_versions(inp.dim_customer)
-    train = churn_features(sales, current, cutoff)
+    train = churn_features(sales, versions_at(inp.dim_customer, dt.datetime.combine(cutoff, dt.time())), cutoff)
     later = sales.where(F.col("sale_date") >= F.lit(cutoff.isoformat()).cast("date")).select("customer_id").distinct()
     train = train.join(later.withColumn("_back", F.lit(1)), "customer_id", "left").withColumn(
         "label", F.col("_back").isNull().cast("double"))

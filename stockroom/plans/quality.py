@@ -13,6 +13,7 @@ from stockroom.plans import params
 from stockroom.plans.inputs import Inputs
 from stockroom.plans.silver import _warehouse
 from stockroom.sources.tables import read_raw
+from stockroom.sources.warehouse import stage
 
 
 def sales_rules(spark: SparkSession, tables_dir: str, batch_id: str = "sales-2025-02-01",
@@ -45,22 +46,37 @@ def reference_rules(spark: SparkSession, tables_dir: str, batch_id: str = "refer
                   [run_rules(df, rules, batch_id, name, execution_ts) for name, df, rules in checks])
 
 
-def _log(spark: SparkSession, results: DataFrame, warehouse_root: str | None, batch_id: str) -> DataFrame:
+def _log(spark: SparkSession, results: DataFrame, warehouse_root: str | None) -> DataFrame:
+    """Appends the results to the quality log and returns them alone, whatever earlier runs logged."""
     wh = _warehouse(spark, warehouse_root)
-    log = wh.append(results.select(*RESULT_COLUMNS), "silver.dq_results")
-    return log.where(F.col("batch_id") == batch_id).select(*RESULT_COLUMNS)
+    results = stage(results.select(*RESULT_COLUMNS), "results")
+    wh.append(results, "silver.dq_results")
+    return results
 
 
 def dq_sales_job(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                  batch_id: str = "sales-2025-02-01") -> DataFrame:
     """Run the sales rules, append them to silver.dq_results and return this batch's rows."""
-    return _log(spark, sales_rules(spark, tables_dir, batch_id), warehouse_root, batch_id)
+    return _log(spark, sales_rules(spark, tables_dir, batch_id), warehouse_root)
 
 
 def dq_reference_job(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                      batch_id: str = "reference-2025-02-01") -> DataFrame:
     """Run the reference-table rules, append them to silver.dq_results and return this batch's rows."""
-    return _log(spark, reference_rules(spark, tables_dir, batch_id), warehouse_root, batch_id)
+    return _log(spark, reference_rules(spark, tables_dir, batch_id), warehouse_root)
+
+
+def balance_results(balance: DataFrame, execution_ts, batch_id: str = "reconciliation-2025-02-01") -> DataFrame:
+    """A quality result per sale day: its lines pass when the day balances."""
+    passed = F.when(F.col("balanced"), F.col("silver_lines")).otherwise(0)
+    failed = F.col("silver_lines") - passed
+    return balance.select(
+        F.lit(batch_id).alias("batch_id"), F.lit("gold.fact_sales").alias("table_name"),
+        F.concat(F.lit("balanced_"), F.coalesce(F.col("sale_date").cast("string"), F.lit("unknown"))).alias("rule_name"),
+        F.lit("reconciliation").alias("rule_type"), passed.cast("long").alias("passed_count"), failed.cast("long").alias("failed_count"),
+        F.col("silver_lines").alias("total_count"), (failed / F.col("silver_lines")).alias("failure_rate"),
+        utc_timestamp(execution_ts).alias("execution_ts"),
+        F.to_json(F.struct("silver_gross", "fact_lines", "fact_gross", "summary_gross")).alias("details"))
 
 
 def layer_balance(sales: DataFrame, fact: DataFrame, summary: DataFrame) -> DataFrame:

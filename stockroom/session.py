@@ -53,15 +53,18 @@ def scratch_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up on first use.
 
     A cluster must name it in ``spark.checkpoint.dir``. A local session without
-    one gets a fresh private folder.
+    one gets a fresh private folder. A remote client's own folders are out of the
+    executors' reach, so its cluster must name one too.
     """
     try:
         sc = spark.sparkContext
     except Exception:
         # A session without a local SparkContext (a remote client): use the
-        # cluster's setting, or a private folder when the session has none.
+        # cluster's setting.
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        return configured or tempfile.mkdtemp(prefix="stockroom-")
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

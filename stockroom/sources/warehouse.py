@@ -22,13 +22,9 @@ from stockroom.session import new_folder
 class Warehouse:
     """Reads and writes the warehouse's tables by their ``layer.table`` names."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1):
-        """``files_per_partition`` spreads each layout partition (e.g. one day) over that many
-        write tasks and files; raise it when a partition holds far more than one file's worth
-        (about a quarter gigabyte), so a large or hot day is written in parallel."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_partition = files_per_partition
 
     # -- locations ---------------------------------------------------------
     def path(self, table: str) -> str:
@@ -59,15 +55,9 @@ class Warehouse:
     def _writer(self, df: DataFrame, partition_by: Iterable[str] = ()):
         partition_by = list(partition_by)
         if partition_by:
-            # One shuffle by the layout columns, so each partition value is
-            # written by few tasks and lands in few files; the salt spreads a
-            # large value over ``files_per_partition`` tasks.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            keys = [F.col(c) for c in partition_by]
-            if self.files_per_partition > 1:
-                salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.files_per_partition))
-                keys.append(salt)
-            return df.repartition(n, *keys).write.partitionBy(*partition_by)
+            # One shuffle by the layout columns, so each value lands in few files.
+            # Spark splits a value that is too large for one task by its bytes.
+            return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         return df.write
 
     def overwrite(self, df: DataFrame, table: str, partition_by: Iterable[str] | None = None) -> DataFrame:
@@ -84,7 +74,8 @@ class Warehouse:
             partition_by = TABLES[table].partition_by if table in TABLES else ()
         self._writer(df, partition_by).mode("overwrite").option(
             "partitionOverwriteMode", "static").parquet(self.path(table))
-        return self.read(table)
+        # An empty partitioned table has no file to take the columns from.
+        return self.read(table) if self.exists(table) else self.spark.read.schema(df.schema).parquet(self.path(table))
 
     def append(self, df: DataFrame, table: str, partition_by: Iterable[str] = ()) -> DataFrame:
         """Append rows; columns new to the table widen it and read as NULL in older rows.
@@ -122,14 +113,13 @@ class Warehouse:
         return self.read(table)
 
     def register(self, table: str, spec: TableSpec | None = None) -> None:
-        """Make the table visible to SQL as ``layer.table`` in the session catalog."""
+        """Make the table visible to SQL as ``layer.table`` in the session catalog; one that is there already stays as it is."""
         spec = spec or TABLES[table]
         layer, name = table.split(".", 1)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         parts = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {layer}.{name} ({spec.ddl}) USING parquet{parts} LOCATION '{self.path(table)}'")
+            f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({spec.ddl}) USING parquet{parts} LOCATION '{self.path(table)}'")
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

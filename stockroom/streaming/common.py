@@ -14,19 +14,18 @@ from stockroom.operators.latest import latest_per_key
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern``, oldest first."""
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("latestFirst", "false"))
+    """Stream the Parquet files of ``folder`` whose name, or whose own folder's name, matches ``pattern``, oldest first."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw table (``<name>.parquet`` and later files of the same name pattern)."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(tables_dir).schema
+    """Stream a raw table: ``<name>.parquet``, a file or a folder of files, and later files named ``<name>-*.parquet``."""
+    pattern = f"{name}{{,-*}}.parquet"
+    schema = spark.read.parquet(f"{tables_dir}/{pattern}").schema
     return file_stream(spark, tables_dir, pattern, schema, max_files_per_trigger)
 
 
