@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Writes laid out by day put small tables on all cores, too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Tables are laid out by day: a few thousand partition folders are listed
     # faster by the driver than by a distributed job with one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
