@@ -34,3 +34,13 @@ def with_lineage(df: DataFrame, ingest_ts: dt.datetime) -> DataFrame:
     if "_corrupt_record" not in out.columns:
         out = out.withColumn("_corrupt_record", F.lit(None).cast("string"))
     return out
+
+
+LINE_COLUMNS = ["value", "source_file", "delivered_at"]
+
+
+def scan_lines(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+    """The lines of text files at ``path``, each with its file and the time that was last changed."""
+    return spark.read.format("text").options(**(options or {})).load(path).select(
+        "value", F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"))

@@ -29,11 +29,14 @@ def test_feed_lines_parse_or_stay_whole(spark):
 
 def test_restarted_ingest_equals_one_run(spark, small_dir, tmp_path):
     sales, feed = read_raw(spark, small_dir, "sales_raw"), read_raw(spark, small_dir, "sales_feed")
+    first = spark.createDataFrame([("initial", "sales_raw")], "load string, name string")
     one = BronzeTable(spark, str(tmp_path / "one"))
     one.write_load(sales, "initial")
+    one.record(first)
     ingest.ingest_feed_files(spark, one, feed)
     stopped = BronzeTable(spark, str(tmp_path / "stopped"))
     stopped.write_load(sales, "initial")
+    stopped.record(first)
     assert ingest.ingest_feed_files(spark, stopped, feed, max_files=1) == 1
     # a load written but not recorded (stopped mid-file) is rewritten whole on restart
     second = feed.groupBy("source_file").agg(F.min("delivered_at").alias("t")).orderBy("t", "source_file").collect()
@@ -42,6 +45,7 @@ def test_restarted_ingest_equals_one_run(spark, small_dir, tmp_path):
         from stockroom.sources.feed import feed_to_bronze
         path = second[1].source_file
         stopped.write_load(feed_to_bronze(feed.where(F.col("source_file") == path)).limit(3), load_id(path))
+        assert stopped.read().count() == sales.count() + feed.where(F.col("source_file") == second[0].source_file).count()
     ingest.ingest_feed_files(spark, stopped, feed)
     assert ingest.ingest_feed_files(spark, stopped, feed) == 0
     a = sorted(map(tuple, ingest.read_bronze_sales(one).collect()), key=repr)
@@ -49,6 +53,35 @@ def test_restarted_ingest_equals_one_run(spark, small_dir, tmp_path):
     assert a == b and len(a) == sales.count() + feed.count()
 
 
+def test_csv_and_json_files_land_with_lineage_and_corrupt_records(spark, tmp_path):
+    # Price lists made up for the test, some lines deliberately broken.
+    good = ['P1,USD,1.5,0.1,0.2,2025-01-01', '"P2","E""U,R","2","",,x y ', ',,,,,']
+    bad = ['P3,USD,1,5,0.1,0.2,2025-01-01', 'P4', '', 'P5,USD,"1,5",0,0,d', 'P6,US"D,1,0,0,d', '"P7,USD,1,0,0,d', 'P8,USD, 1,0,0,d', 'P9,USD,NaN,0,0,d']
+    objects = ['{"product_id": "P10", "list_price": 3, "valid_to": "2025-02-01", "comment": 1}', '{"product_id": "P11", "list_price": "3"}']
+    (tmp_path / "list.csv").write_text("\n".join(good + bad) + "\n")
+    (tmp_path / "list.jsonl").write_text("\n".join(objects) + "\n")
+    table = BronzeTable(spark, str(tmp_path / "bronze"))
+    ingest.ingest_files(table, str(tmp_path / "list.csv"), "csv", ingest.PRICE_FIELDS)
+    ingest.ingest_files(table, str(tmp_path / "list.jsonl"), "json", ingest.PRICE_FIELDS, added=[("valid_to", "string")])
+    rows = table.read().collect()
+    names = [name for name, _ in ingest.PRICE_FIELDS]
+    kept = {tuple(r[n] for n in [*names, "valid_to"]) for r in rows if r._corrupt_record is None}
+    assert kept == {("P1", "USD", 1.5, 0.1, 0.2, "2025-01-01", None), ("P2", 'E"U,R', 2.0, None, None, "x y ", None),
+                    (None,) * 7, ("P10", None, 3.0, None, None, None, "2025-02-01")}
+    corrupt = [r for r in rows if r._corrupt_record is not None]
+    assert sorted(r._corrupt_record for r in corrupt) == sorted([*bad, objects[1]])
+    assert all(r[n] is None for r in corrupt for n in names)
+    assert all("list." in r._source_file and r._ingest_ts is not None for r in rows)
+
+
+def test_price_lists_join_the_given_prices(spark, small_dir, tmp_path):
+    out = ingest.price_files_job(spark, small_dir, str(tmp_path))
+    old, new = read_raw(spark, small_dir, "pricing_raw"), read_raw(spark, small_dir, "price_files")
+    assert out.count() == old.count() + new.count()
+    assert out.drop("valid_to").exceptAll(old).count() == new.count()
+    assert out.where("valid_to is not null").count() > 0
+
+
 def test_quality_counts(spark):
     df = spark.createDataFrame([("a", 1), ("a", -1), ("b", None), (None, 0), ("c", 2)], "k string, v int")
     ref = spark.createDataFrame([("a",), ("c",), ("c",)], "k string")
