@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.columns import month_start, utc_midnight
+from stockroom.functions.columns import month_start, utc_day, utc_midnight
 from stockroom.operators.history import current_versions, version_at
 from stockroom.plans.inputs import Inputs
 from stockroom.plans.dimensions import CUSTOMER_HISTORY_SQL, PRODUCT_HISTORY_SQL
-from stockroom.plans.silver import CLEAN_BILLING_SQL, CLEAN_CUSTOMERS_SQL, CLEAN_SALES_SQL
+from stockroom.plans.silver import CLEAN_BILLING_SQL, CLEAN_CUSTOMERS_SQL, CLEAN_SALES_SQL, judge_sales, latest_sales
 
 
 def _at_midnight(sales: DataFrame) -> DataFrame:
@@ -414,6 +414,30 @@ def sales_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("tied_latest", F.lit(False)).alias("tied_latest"))
 
 
+def monthly_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as known at its end and as known now, split into late, removed and corrected sales.
+
+    Deliveries are first reduced to the last one of each sale and delivery month.
+    That one states the sale until the month of the next delivery, so it was
+    reported for its own month if that lies in between.
+    """
+    raw = Inputs(spark, tables_dir).raw("sales_raw").withColumn("_known", F.trunc(utc_day("_ingest_ts"), "month"))
+    after = F.lead("_known").over(Window.partitionBy("sale_id").orderBy("_known"))
+    # The window sorts at most one row per delivery month of a sale.
+    known = judge_sales(latest_sales(raw, ["sale_id", "_known"])).withColumn("_next", after).withColumn(
+        "_last", F.row_number().over(Window.partitionBy("sale_id").orderBy(F.col("_known").desc())) == 1)
+    month = F.trunc("sale_date", "month")
+    reported = (F.col("_known") <= month) & (F.col("_next").isNull() | (month < F.col("_next")))
+    sales = known.where(~F.col("_removed") & F.col("_reason").isNull()).groupBy("sale_id", month.alias("month")).agg(
+        F.max(F.when(reported, F.col("gross_amount"))).alias("then"), F.max(F.when(F.col("_last"), F.col("gross_amount"))).alias("now"))
+    total = lambda amount, name: F.coalesce(F.sum(amount), F.lit(0.0)).alias(name)
+    return sales.where("then is not null or now is not null").groupBy("month").agg(
+        total(F.col("then"), "reported_gross"), total(F.col("now"), "final_gross"),
+        total(F.when(F.col("then").isNull(), F.col("now")), "late_gross"),
+        total(F.when(F.col("now").isNull(), F.col("then")), "removed_gross"),
+        total(F.col("now") - F.col("then"), "corrected_gross"))
+
+
 def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales lacking a customer, product, price version or invoice on their sale day."""
     inp = Inputs(spark, tables_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockroom.plans import analytics, ingest, reports
 from stockroom.plans.inputs import Inputs
+from stockroom.plans.silver import CLEAN_SALES_SQL
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 ORACLES = [
@@ -44,6 +45,24 @@ def test_gross_sales_totals_equal_clean_sales(spark, small_dir):
     assert got[0] == want[0] and got[1] == want[1] and got[2] == pytest.approx(want[2], rel=1e-9)
 
 
+def test_restatement_matches_cleaning_at_each_month_end(spark, small_dir):
+    con = duck(small_dir)
+    final = {r[0]: r[1:] for r in con.execute(f"SELECT sale_id, date_trunc('month', sale_date)::DATE, gross_amount FROM ({CLEAN_SALES_SQL})").fetchall()}
+    want = {}
+    for month in {m for m, _ in final.values()} | {r[0] for r in con.execute(
+            "SELECT DISTINCT date_trunc('month', TRY_CAST(sale_date AS DATE))::DATE FROM sales_raw WHERE sale_date LIKE '____-__-__'").fetchall() if r[0]}:
+        known = CLEAN_SALES_SQL.replace("FROM sales_raw WHERE", f"FROM sales_raw WHERE _ingest_ts < TIMESTAMPTZ '{month} 00:00:00+00' + INTERVAL 1 MONTH AND")
+        then = dict(con.execute(f"SELECT sale_id, gross_amount FROM ({known}) WHERE date_trunc('month', sale_date) = DATE '{month}'").fetchall())
+        now = {s: g for s, (m, g) in final.items() if m == month}
+        if then or now:
+            want[month] = (sum(then.values()), sum(now.values()), sum(g for s, g in now.items() if s not in then),
+                           sum(g for s, g in then.items() if s not in now), sum(g - then[s] for s, g in now.items() if s in then))
+    got = {r[0]: tuple(r[1:]) for r in reports.monthly_revenue_restatement(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    for month, amounts in want.items():
+        assert got[month] == pytest.approx(amounts, rel=1e-9, abs=1e-6)
+
+
 def test_moving_average_fills_days_with_zero(spark, small_dir):
     out = reports.revenue_moving_average_7d(spark, small_dir)
     per = out.groupBy("channel").agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("a"), F.max("day").alias("b"))
