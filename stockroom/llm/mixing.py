@@ -85,7 +85,8 @@ def mix_sources(docs: DataFrame, repeat_limit: float = 2.0, entropy: float | Non
     sources = sources.withColumn("_repeats", F.round(quota, 9)).withColumn("_whole", F.floor("_repeats").cast("int"))
 
     cuts = _last_draws(light, sources)
-    plan = sources.join(cuts, "_source", "left").select("_source", "_repeats", "_whole", "_cut")
+    # Written down, its size is known, so Spark need not shuffle the documents by source when there are few sources.
+    plan = stage(sources.join(cuts, "_source", "left").select("_source", "_repeats", "_whole", "_cut"), "plan")
     columns = [c for c in docs.columns if c not in ("mix_block", "mix_order")]
     rows = docs.select(*columns, named.alias("_source"), draw.alias("_draw")).join(plan, "_source")
     blocks = F.col("_whole") + F.when(F.col("_draw") <= F.col("_cut"), 1).otherwise(0)
