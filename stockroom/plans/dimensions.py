@@ -167,35 +167,50 @@ def dim_date_job(spark: SparkSession, tables_dir: str, warehouse_root: str | Non
     return wh.overwrite(cal, "gold.dim_date")
 
 
-def customer_dimension_by_month(spark: SparkSession, silver_customers: DataFrame, wh: Warehouse,
-                                as_of=params.AS_OF) -> DataFrame:
-    """Load the customer dimension month by month of delivery, oldest first.
+def dimension_by_month(silver_rows: DataFrame, wh: Warehouse, spec: HistorySpec, as_of=params.AS_OF) -> DataFrame:
+    """Load a type-2 dimension month by month of delivery, oldest first.
 
     Each month merges the full silver history (up to that month) of the
-    customers the month delivered, so late versions land in place and stored
+    members the month delivered, so late versions land in place and stored
     versions keep their keys. Each month's result is staged in the shared
     scratch folder and is the next month's target; the last one overwrites
-    gold.dim_customer. A month merged twice changes nothing.
+    the stored table. A month merged twice changes nothing.
     """
-    columns = [CUSTOMER.key_col, CUSTOMER.key, *CUSTOMER.tracked, "effective_from", "effective_to",
-               "current_flag"]
-    rows = stage(silver_customers.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month")), "silver")
+    columns = [spec.key_col, spec.key, *spec.tracked, "effective_from", "effective_to", "current_flag"]
+    rows = stage(silver_rows.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month")), "silver")
     # One row per delivery month: a short list.
     months = [r[0] for r in rows.select("_month").distinct().orderBy("_month").collect()]
-    target = wh.read_or_empty(CUSTOMER.table).select(*columns)
+    target = stage(wh.read_or_empty(spec.table).select(*columns), "dim-month")
     for month in months:
         history = rows.where(F.col("_month") <= F.lit(month))
-        touched = rows.where(F.col("_month") == F.lit(month)).select(CUSTOMER.key).distinct()
-        merged = merge_history(target, history, CUSTOMER.key, list(CUSTOMER.tracked), CUSTOMER.key_col, as_of,
-                               touched=touched)
+        touched = rows.where(F.col("_month") == F.lit(month)).select(spec.key).distinct()
+        merged = merge_history(target, history, spec.key, list(spec.tracked), spec.key_col, as_of, touched=touched)
         target = stage(merged, "dim-month")
-    return wh.overwrite(target, CUSTOMER.table).select(*columns)
+    return wh.overwrite(target, spec.table).select(*columns)
+
+
+def dimension_backfill(silver_rows: DataFrame, spec: HistorySpec, as_of=params.AS_OF) -> DataFrame:
+    """The dimension a month-by-month load reaches, computed in one pass (``replay_batches``)."""
+    rows = silver_rows.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month"))
+    return replay_batches(rows, spec.key, list(spec.tracked), spec.key_col, as_of, "_month")
 
 
 def customer_dimension_backfill(silver_customers: DataFrame, as_of=params.AS_OF) -> DataFrame:
-    """The customer dimension a month-by-month load reaches, computed in one pass (``replay_batches``)."""
-    rows = silver_customers.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month"))
-    return replay_batches(rows, CUSTOMER.key, list(CUSTOMER.tracked), CUSTOMER.key_col, as_of, "_month")
+    """The customer dimension that loading one delivery month after another gives."""
+    return dimension_backfill(silver_customers, CUSTOMER, as_of)
+
+
+def dim_product_incremental_job(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
+                                as_of=params.AS_OF) -> DataFrame:
+    """Build gold.dim_product as loading silver products one delivery month at a time would.
+
+    A product version starts when it is delivered, so none arrives late, and the
+    result equals a full load. Keys grow from month to month; ``merge_dimension``
+    adds later months and keeps them.
+    """
+    wh = _warehouse(spark, warehouse_root)
+    silver_rows = _silver(wh, spark, tables_dir, PRODUCT.silver_table)
+    return wh.overwrite(dimension_backfill(silver_rows, PRODUCT, as_of), PRODUCT.table)
 
 
 def dim_customer_incremental_job(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
@@ -203,7 +218,7 @@ def dim_customer_incremental_job(spark: SparkSession, tables_dir: str, warehouse
     """Build gold.dim_customer as loading silver customers one delivery month at a time would.
 
     The months are replayed in one distributed pass rather than one merge job
-    per month; ``customer_dimension_by_month`` runs the literal monthly merges
+    per month; ``dimension_by_month`` runs the literal monthly merges
     and gives the same table.
     """
     wh = _warehouse(spark, warehouse_root)
