@@ -22,9 +22,9 @@ _ASSIGNED_LEAST = 12
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
-# A long unbroken string shortly after a word that announces a secret.
+# A long unbroken string shortly after a word that announces a secret, on its line or a later one.
 _CANDIDATE = re.compile(r"(?:pass(?:word|wd|phrase)|secret|token|key|credential|authorization|bearer|signature)"
-                        r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.A | re.I)
+                        r".{0,40}?(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{15,})", re.A | re.I | re.S)
 CONTEXT = 400  # characters before and after a string that prime its compression
 NOVEL_SHARE = 0.6  # least added bytes for each character of a string reported for its novelty alone
 
