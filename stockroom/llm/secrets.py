@@ -1,14 +1,17 @@
 """Secrets in text: known formats, and strings that compress badly where a secret is expected.
 
-A candidate is a long unbroken string that follows a sensitive word. It is
-compressed by zstandard together with the text around it, with a dictionary of
-common identifiers; the bytes it adds are its novelty. Names and paths repeat
-what the dictionary or the context holds and add little; keys do not.
+A candidate is any long unbroken string shortly after a sensitive word, or right
+after such a secret, as the lines of a private key are. It is compressed by
+zstandard together with the text around it, with a dictionary of common
+identifiers; the bytes it adds are its novelty. Names and paths repeat what the
+dictionary or the context holds and add little; keys do not.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -22,9 +25,12 @@ _ASSIGNED_LEAST = 12
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
-# A long unbroken string shortly after a word that announces a secret, on its line or a later one.
-_CANDIDATE = re.compile(r"(?:pass(?:word|wd|phrase)|secret|token|key|credential|authorization|bearer|signature)"
-                        r".{0,40}?(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{15,})", re.A | re.I | re.S)
+_SENSITIVE = re.compile(r"pass(?:word|wd|phrase)|secret|token|key|credential|authorization|bearer|signature", re.A | re.I)
+REACH = 40  # characters between a sensitive word, or a secret that goes on, and a candidate
+_LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_NAMES = re.compile(r"(?:[A-Za-z_-]+=(?!=|\Z))*")  # of settings, before their value
+_PART = re.compile(r"[^=]{16,}(?:=+\Z)?")
+_GOES_ON = re.compile(r"[^A-Za-z0-9]*")  # between the lines or parts of one secret
 CONTEXT = 400  # characters before and after a string that prime its compression
 NOVEL_SHARE = 0.6  # least added bytes for each character of a string reported for its novelty alone
 
@@ -38,6 +44,14 @@ IDENTIFIERS = (
 ).encode()
 
 
+def _long_strings(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every long unbroken string; names of settings are left out and values parted at ``=``."""
+    for run in _LONG.finditer(text):
+        start, end = _NAMES.match(text, *run.span()).end(), run.end()
+        parts = [m.span() for m in _PART.finditer(text, start, end)]
+        yield from parts or [(start, end)] * (end - start >= 16)
+
+
 class SecretScanner:
     """Finds secrets in texts; ``identifiers`` primes the compressor."""
 
@@ -57,12 +71,17 @@ class SecretScanner:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS_KEY.finditer(text)]
         spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
         found = [(*span, self.novelty(text, span[0], span[2])) for span in spans]
-        for m in _CANDIDATE.finditer(text):
-            start, end = m.span(1)
-            if not any(a < end and start < b for a, _, b in spans):
-                added = self.novelty(text, start, end)
-                if added >= NOVEL_SHARE * (end - start):
-                    found.append((start, 3, end, added))
+        words = [m.end() for m in _SENSITIVE.finditer(text)]
+        last = -1  # end of the last secret that a sensitive word announced
+        for start, end in _long_strings(text) if words else ():
+            before = bisect_right(words, start)
+            near = before and start - words[before - 1] <= REACH
+            if near or 0 <= last and start - last <= REACH and _GOES_ON.fullmatch(text, last, start):
+                known = any(a < end and start < b for a, _, b in spans)
+                added = 0 if known else self.novelty(text, start, end)
+                if known or added >= NOVEL_SHARE * (end - start):
+                    last = end
+                    found += [] if known else [(start, 3, end, added)]
         return sorted(found)
 
 
