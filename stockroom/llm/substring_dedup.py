@@ -6,14 +6,15 @@ document whose windows share a name are its segments. Segments whose name
 occurs in several documents are dealt by it into shards; each shard holds its
 distinct segments in a compressed full-text index, and backward search reports
 the windows that occur more than once. Their full hashes then tell the first
-document of each.
+document of each. A name with very many segments is cut into blocks that go to
+different shards; the first document of its windows is the first over all blocks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from stockroom.llm.columns import add_columns, whole_text
 from stockroom.llm.fm_index import FMIndex, repeated_windows
@@ -23,6 +24,7 @@ from stockroom.sources.warehouse import stage
 WINDOW = 50  # words
 RUN = 25  # words of the runs that name a window
 SHARD_SEGMENTS = 20_000  # distinct segments per shard, on average
+BLOCK_SEGMENTS = 2_000  # segments of one name that stay together, on average
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:
@@ -65,18 +67,21 @@ def _segment_words(batch: pa.RecordBatch) -> list[pa.Array]:
     for first, end, data, offsets in slices(batch.column("text")):
         words, bounds = word_hashes(data, offsets)
         for wanted, begin in zip(batch.column("wanted").slice(first, end - first).to_pylist(), bounds.tolist()):
-            result.append([{"name": s["name"], "content": s["content"], "words": words[
+            result.append([{"name": s["name"], "content": s["content"], "block": s["block"], "words": words[
                 begin + s["start"]:begin + s["start"] + s["windows"] + WINDOW - 1].tobytes()} for s in wanted])
-    return [pa.array(result, pa.list_(pa.struct([("name", pa.int64()), ("content", pa.int64()), ("words", pa.binary())])))]
+    return [pa.array(result, pa.list_(pa.struct([("name", pa.int64()), ("content", pa.int64()), ("block", pa.int64()), ("words", pa.binary())])))]
 
 
 def _first_documents(batches):
-    """For one shard: runs of windows of each segment and the first document that has them."""
+    """For one shard: runs of windows of each segment and the first document that has them.
+
+    Windows of a name in several blocks (numbered from 1) come one by one, with their full hash.
+    """
     tables = [b for b in batches if b.num_rows]
     if not tables:
         return
     shard = pa.Table.from_batches(tables)
-    names, contents, first = (shard[c].to_numpy() for c in ("name", "content", "first"))
+    names, contents, blocks, first = (shard[c].to_numpy() for c in ("name", "content", "block", "first"))
     parts = [np.frombuffer(w, np.uint64) for w in shard["words"].to_pylist()]
     words = np.concatenate([x for part in parts for x in (part, np.zeros(1, np.uint64))])
     ends = np.cumsum([len(p) + 1 for p in parts]) - 1
@@ -96,12 +101,39 @@ def _first_documents(batches):
 
     window = np.arange(len(words)) <= ends[owner] - WINDOW
     change = window.copy()
-    change[1:] &= (earliest[1:] != earliest[:-1]) | (owner[1:] != owner[:-1])
+    change[1:] &= (earliest[1:] != earliest[:-1]) | (owner[1:] != owner[:-1]) | (blocks[owner[1:]] > 0)
     begin = np.flatnonzero(change)
     stop = np.minimum(np.append(begin[1:], len(words)), ends[owner[begin]] - WINDOW + 1)
+    block = blocks[owner[begin]]
+    hashes = np.where(block > 0, span_hashes(words, begin, begin + WINDOW).view(np.int64), 0)
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-        names[owner[begin]], contents[owner[begin]], begin - starts[owner[begin]], stop - starts[owner[begin]], earliest[begin])],
-        names=["name", "content", "low", "high", "earliest"])
+        names[owner[begin]], contents[owner[begin]], begin - starts[owner[begin]], stop - starts[owner[begin]], earliest[begin],
+        block, hashes)], names=["name", "content", "low", "high", "earliest", "block", "hash"])
+
+
+def _across_blocks(windows: DataFrame) -> DataFrame:
+    """Runs of windows, as from one shard, with the first document over all blocks of their name.
+
+    Blocks are compared by one row for each window they hold, so a window in very many segments does not meet in one task.
+    """
+    own = windows.groupBy("name", "block", "hash").agg(F.min("earliest").alias("own"))
+    least = own.groupBy("name", "hash").agg(F.min("own").alias("earliest"))
+    found = windows.drop("earliest").join(own.drop("own").join(least, ["name", "hash"]), ["name", "block", "hash"])
+    place = F.row_number().over(Window.partitionBy("name", "content", "earliest").orderBy("low"))
+    return (found.withColumn("run", F.col("low") - place).groupBy("name", "content", "earliest", "run")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high")).select("name", "content", "low", "high", "earliest"))
+
+
+def _shards(known: DataFrame, shared: DataFrame) -> DataFrame:
+    """The distinct segments with their words and first document, dealt by name and block."""
+    block = F.expr("if(blocks > 1, pmod(content, blocks) + 1, 0)").alias("block")
+    distinct = shared.groupBy("name", "content", "blocks").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"))
+    wanted = distinct.select("name", "content", block, "at.*").groupBy("doc_id").agg(
+        F.collect_list(F.struct("name", "content", "block", "start", "windows")).alias("wanted"), F.count("*").alias("n"))
+    wanted = stage(wanted, "wanted")
+    shards = (wanted.agg(F.sum("n")).first()[0] or 0) // SHARD_SEGMENTS + 1
+    texts = known.join(wanted.select("doc_id", "wanted"), "doc_id").dropDuplicates(["doc_id"])
+    return _with_words(texts).repartition(shards, "name", "block")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -109,16 +141,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     segments = stage(add_columns(known, _segments, "segments array<struct<name:bigint,content:bigint,start:int,windows:int>>", ["doc_id"])
                      .select("doc_id", F.inline("segments")), "segments")
-    names = segments.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("name")
-    shared = stage(segments.join(names, "name", "left_semi"), "shared")
-    distinct = shared.groupBy("name", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"))
-    wanted = distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("name", "content", "at.start", "at.windows")).alias("wanted"), F.count("*").alias("n"))
-    wanted = stage(wanted, "wanted")
-    shards = (wanted.agg(F.sum("n")).first()[0] or 0) // SHARD_SEGMENTS + 1
-    texts = known.join(wanted.select("doc_id", "wanted"), "doc_id").dropDuplicates(["doc_id"])
-    contents = _with_words(texts).repartition(shards, "name")
-    runs = stage(contents.mapInArrow(_first_documents, "name bigint, content bigint, low bigint, high bigint, earliest bigint"), "runs")
+    names = segments.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
+    shared = stage(segments.join(names.select("name", F.expr(f"n div {BLOCK_SEGMENTS} + 1").alias("blocks")), "name"), "shared")
+    found = stage(_shards(known, shared).mapInArrow(
+        _first_documents, "name bigint, content bigint, low bigint, high bigint, earliest bigint, block bigint, hash bigint"), "runs")
+    runs = found.where("block = 0").drop("block", "hash").unionByName(_across_blocks(found.where("block > 0")))
     covered = shared.join(runs, ["name", "content"]).where("earliest < doc_id").select(
         "doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + WINDOW - 1).alias("high"))
     return covered.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
@@ -126,7 +153,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def _with_words(texts: DataFrame) -> DataFrame:
     kept = texts.select("doc_id", "text", "wanted")
-    found = add_columns(kept, _segment_words, "found array<struct<name:bigint,content:bigint,words:binary>>", ["doc_id", "wanted"])
+    found = add_columns(kept, _segment_words, "found array<struct<name:bigint,content:bigint,block:bigint,words:binary>>", ["doc_id", "wanted"])
     return found.select(F.col("doc_id").alias("first"), F.inline("found"))
 
 
