@@ -2,13 +2,15 @@
 
 A text's terms are its pairs of neighbouring words (the first also with the
 start), weighted by how often they occur. For every sample each term draws two
-gamma variables and a uniform one, fixed by the term; the term with the smallest
-resulting value is the sample. Two texts draw the same one with a probability
+gamma variables and a uniform one, all from its own hash; the term with the
+smallest resulting value is the sample. Two texts draw the same one with a probability
 equal to their generalised Jaccard similarity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,15 +20,55 @@ from pyspark.sql.types import StructType
 from stockroom.llm.words import mix64, slices, word_hashes
 
 SAMPLES = 64
-DRAWS = 4096  # sets of draws; terms that share one are told apart by their hash
-_BLOCK = 8192  # terms sampled at once
+_BLOCK = 1024  # terms sampled at once
+_LOW = np.uint64(0xFFFFFFFF)
+_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+_FACTORS = mix64(np.arange(1, 3 * SAMPLES + 1, dtype=np.uint64)).reshape(3, SAMPLES) | np.uint64(1)
+
+
+def _draws(terms: np.ndarray, kind: int) -> np.ndarray:
+    """A random 64-bit number for each term and sample, fixed by the term's own hash."""
+    x = terms[:, None] * _FACTORS[kind]
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    return x
+
+
+def _exponential(draws: np.ndarray) -> np.ndarray:
+    """Exponential variables that grow with the draws."""
+    return -np.log1p(-np.clip(draws.astype(np.float32) * np.float32(2 ** -64), np.float32(1e-18), np.float32(1 - 2 ** -24)))
 
-_random = np.random.Generator(np.random.PCG64(20240229))
-_RATE = _random.gamma(2, 1, (DRAWS, SAMPLES)).astype(np.float32)
-_LEVEL = np.log(_random.gamma(2, 1, (DRAWS, SAMPLES))).astype(np.float32)
-_SHIFT = _random.random((DRAWS, SAMPLES)).astype(np.float32)
-# Values for weight 1, which most terms have.
-_VALUE_ONE = _LEVEL - _RATE * (1 - _SHIFT)
+
+def _keys(values: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Positive floats as integers of the same order, above the sample's name."""
+    return values.view(np.uint32).astype(np.uint64) << np.uint64(32) | names & _LOW
+
+
+def _repeated_keys(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys of terms of any weight.
+
+    With exponential variables a, b and e, the gamma variables are ``a + b`` and
+    ``log((a + b) / a) + e``, and the uniform one is the share of e in the latter.
+    A term of weight 1 then has the value a.
+    """
+    draws = _draws(terms, 0)
+    a, e = _exponential(draws), _exponential(_draws(terms, 2))
+    level = a + _exponential(_draws(terms, 1))
+    rate = np.log(level / a) + e
+    steps = np.floor((np.log(counts.astype(np.float32))[:, None] + e) / rate)
+    values = np.where(steps > 0, level * np.exp(e - rate * (steps + 1)), a)
+    return _keys(values, draws + steps.astype(np.uint64) * np.uint64(0x9E3779B1))
+
+
+def _least(compute: Callable[..., np.ndarray], texts: int, owner: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """The smallest computed number of each text and sample over the terms it owns."""
+    best = np.full((texts, SAMPLES), _NONE)
+    for low in range(0, len(owner), _BLOCK):
+        own = owner[low:low + _BLOCK]
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        found = np.minimum.reduceat(compute(*(c[low:low + _BLOCK] for c in columns)), first)
+        best[own[first]] = np.minimum(best[own[first]], found)
+    return best
 
 
 def _terms(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,26 +79,13 @@ def _terms(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _samples(terms: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """SAMPLES 16-bit samples for each run of terms that begins at ``starts``."""
-    best = np.full((len(starts), SAMPLES), np.iinfo(np.uint64).max, np.uint64)
-    for low in range(0, len(terms), _BLOCK):
-        part, count = terms[low:low + _BLOCK], counts[low:low + _BLOCK]
-        draw = (part & np.uint64(DRAWS - 1)).astype(np.int64)
-        value, step = _VALUE_ONE[draw], np.zeros((len(part), SAMPLES), np.uint64)
-        often = np.flatnonzero(count > 1)
-        if len(often):
-            rate, shift = _RATE[draw[often]], _SHIFT[draw[often]]
-            steps = np.floor(np.log(count[often].astype(np.float32))[:, None] / rate + shift)
-            value[often] = _LEVEL[draw[often]] - rate * (steps - shift + 1)
-            step[often] = steps.astype(np.uint64)
-        # Floats in an order that integers keep, above the sample's name.
-        bits = value.view(np.uint32)
-        ordered = np.where(bits >> np.uint32(31), ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)
-        name = ((part >> np.uint64(32))[:, None] + step * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
-        first = int(np.searchsorted(starts, low, "right")) - 1
-        last = int(np.searchsorted(starts, low + len(part)))
-        inner = np.maximum(starts[first:last] - low, 0)
-        best[first:last] = np.minimum(best[first:last], np.minimum.reduceat(ordered << np.uint64(32) | name, inner))
-    return (mix64(best & np.uint64(0xFFFFFFFF)) >> np.uint64(48)).astype(">u2")
+    owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))
+    once, often = counts == 1, counts > 1
+    # Most terms occur once; their values have the order of their draws.
+    draws = _least(lambda part: _draws(part, 0), len(starts), owner[once], terms[once])
+    best = np.minimum(np.where(draws == _NONE, _NONE, _keys(_exponential(draws), draws)),
+                      _least(_repeated_keys, len(starts), owner[often], terms[often], counts[often]))
+    return (mix64(best & _LOW) >> np.uint64(48)).astype(">u2")
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
