@@ -165,17 +165,15 @@ class LanguageModel:
         self.__init__(**state)
 
 
-def train_language_model(labelled: DataFrame, vocabulary: str, sample: int = 8000, words: int = 60_000,
-                         rounds: int = 3) -> LanguageModel:
+def train_language_model(labelled: DataFrame, vocabulary: str, sample: int = 8000, rounds: int = 3) -> LanguageModel:
     """Fits piece probabilities to the non-null ``lang`` of labelled texts.
 
-    Learns from about ``sample`` documents and their ``words`` most frequent
-    (language, word) pairs; ``vocabulary`` is a rank file. Without a labelled text
-    the model knows no language and answers ``und``.
+    Learns from all words of about ``sample`` documents; ``vocabulary`` is a rank
+    file. Without a labelled text the model knows no language and answers ``und``.
     """
     rows = bounded_sample(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), sample)
     counts = (rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-              .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(words).toPandas())
+              .groupBy("lang", "word").count().toPandas())
     languages, pieces = sorted(counts["lang"].unique()), read_pieces(vocabulary)
     table = counts.pivot_table(index="word", columns="lang", values="count", fill_value=0) if languages else None
     shares = counts.groupby("lang")["count"].sum().reindex(languages).to_numpy(float)
