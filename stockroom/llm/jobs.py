@@ -14,7 +14,9 @@ from stockroom.llm.language import identify_language, train_language_model
 from stockroom.llm.mixing import mix_sources, word_count
 from stockroom.llm.near_dedup import near_duplicates
 from stockroom.llm.quality import grade_quality, train_quality_model
+from stockroom.llm.resampling import resample
 from stockroom.llm.secrets import scan_secrets
+from stockroom.llm.signature_join import similar_documents
 from stockroom.llm.substring_dedup import remove_repeated_passages
 from stockroom.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -112,3 +114,13 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 50 or more words that an earlier one has."""
     kept = remove_repeated_passages(read(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word sequences, directly or through others."""
+    return similar_documents(read(spark, folder, "documents"), percent=85, length=4)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark items."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=10, least_words=20)
