@@ -16,30 +16,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from stockroom.llm.columns import add_columns, bounded_sample, whole_text
-from stockroom.llm.words import mix64
+from stockroom.sources.warehouse import stage
 
-LONGEST_PIECE = 8  # bytes; longer vocabulary entries are left out
-LONGEST_WORD = 48  # bytes scored at once; longer words are scored in parts
 CACHED_WORDS = 300_000
+TOGETHER = 8192  # words scored at once
 _WORD = re.compile(r"[^\W\d_]+")
-_BASE = 0x9E3779B97F4A7C15
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_pieces(path: str) -> list[bytes]:
-    """Pieces of a rank file (one base64 piece and its rank per line), lower-cased, at most LONGEST_PIECE bytes."""
+    """Pieces of a rank file (one base64 piece and its rank per line), lower-cased, and all single bytes."""
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]).lower() for line in file if line.strip()}
-    return sorted({p for p in pieces if len(p) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)})
+    return sorted(pieces - {b""} | {bytes([b]) for b in range(256)})
 
 
-def _piece_keys(pieces: list[bytes]) -> np.ndarray:
-    keys = np.zeros(len(pieces), np.uint64)
+def _prefixes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all beginnings of pieces, and for each the piece it is, or -1."""
+    found = {}
     for i, piece in enumerate(pieces):
         key = 0
-        for byte in piece:
-            key = (key * _BASE + byte + 1) & 0xFFFFFFFFFFFFFFFF
-        keys[i] = key
-    return mix64(keys)
+        for end, byte in enumerate(piece, 1):
+            key = (key * int(_BASE) + byte + 1) & 0xFFFFFFFFFFFFFFFF
+            if end == len(piece):
+                found[key] = i
+            else:
+                found.setdefault(key, -1)
+    keys = np.fromiter(found, np.uint64, len(found))
+    order = np.argsort(keys)
+    return keys[order], np.fromiter(found.values(), np.int64, len(found))[order]
+
+
+@dataclass
+class Cuts:
+    """Where pieces occur in some words, ordered by their end: word, places before and after, piece.
+
+    A place is a position between the bytes of a word; places of all words are numbered together.
+    """
+
+    first: np.ndarray  # of each word, and the number of places
+    begin: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    steps: list[slice]  # the cuts that end after 1, 2, ... bytes
 
 
 @dataclass
@@ -51,83 +70,76 @@ class LanguageModel:
     chances: np.ndarray
     prior: np.ndarray
     keys: np.ndarray = field(init=False)
-    order: np.ndarray = field(init=False)
+    found: np.ndarray = field(init=False)
     cache: dict[str, int] = field(init=False, default_factory=dict)
     scores: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        keys = _piece_keys(self.pieces)
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        self.keys, self.found = _prefixes(self.pieces)
         self.scores = np.zeros((CACHED_WORDS, len(self.languages) + 1))
 
-    def cuts(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Lengths, and the piece (or the number of pieces for none) of k + 1 bytes that ends at each byte: words x bytes x LONGEST_PIECE."""
+    def cuts(self, words: list[bytes]) -> Cuts:
+        """All occurrences of pieces in whole words, found by walking on while some piece begins like that."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        width = int(lengths.max())
-        codes = np.zeros((len(words), width), np.uint64)
-        codes[np.arange(width) < lengths[:, None]] = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64) + np.uint64(1)
-        found = np.full((len(words), width, LONGEST_PIECE), len(self.pieces), np.int32)
-        key, power = np.zeros_like(codes), 1
-        for k in range(min(LONGEST_PIECE, width)):
-            key[:, k:] += codes[:, :width - k] * np.uint64(power)
-            power = power * _BASE & 0xFFFFFFFFFFFFFFFF
-            ends = np.arange(width) < lengths[:, None]
-            ends[:, :k] = False
-            rows, columns = np.nonzero(ends)
-            wanted = mix64(key[rows, columns])
-            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            found[rows, columns, k] = np.where(self.keys[at] == wanted, self.order[at], len(self.pieces))
-        return lengths, found
-
-    def forward(self, found: np.ndarray) -> np.ndarray:
-        """Sum over the segmentations of each prefix: (bytes + 1) x words x languages."""
-        chances = np.vstack([self.chances, np.zeros(len(self.languages))])
-        sums = np.zeros((found.shape[1] + 1, found.shape[0], len(self.languages)))
-        sums[0] = 1
-        for end in range(found.shape[1]):
-            for k in range(min(LONGEST_PIECE, end + 1)):
-                sums[end + 1] += sums[end - k] * chances[found[:, end, k]]
+        data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64) + np.uint64(1)
+        ends = np.repeat(np.cumsum(lengths), lengths)
+        start, key, length, parts = np.arange(len(data)), np.zeros(len(data), np.uint64), 0, []
+        while len(start):
+            key = key * _BASE + data[start + length]
+            length += 1
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[at] == key
+            start, key, piece = start[known], key[known], self.found[at[known]]
+            parts.append((start[piece >= 0], np.full((piece >= 0).sum(), length), piece[piece >= 0]))
+            more = start + length < ends[start]
+            start, key = start[more], key[more]
+        begin, length, piece = (np.concatenate(x) for x in zip(*parts))
+        word = np.repeat(np.arange(len(words)), lengths)[begin]
+        first = np.concatenate([[0], np.cumsum(lengths + 1)])
+        begin = begin + word
+        order = np.lexsort([word, begin + length - first[word]])
+        begin, end, piece, word = begin[order], (begin + length)[order], piece[order], word[order]
+        steps = np.searchsorted(end - first[word], np.arange(1, lengths.max() + 2))
+        return Cuts(first, begin, end, piece, [slice(a, b) for a, b in zip(steps, steps[1:])])
+
+    def forward(self, cuts: Cuts, chances: np.ndarray) -> np.ndarray:
+        """Log of the sum over the segmentations up to each place; ``chances`` holds those of each cut, in one column or more."""
+        sums = np.zeros((cuts.first[-1], chances.shape[1]))
+        for step in cuts.steps:
+            end = cuts.end[step]
+            new = np.flatnonzero(np.append(True, end[1:] != end[:-1]))
+            # Relative to the place before, so that no length of word leaves the range of numbers.
+            total = np.add.reduceat(np.exp(sums[cuts.begin[step]] - sums[end - 1]) * chances[step], new)
+            sums[end[new]] = sums[end[new] - 1] + np.log(total)
         return sums
 
-    def learn(self, words: list[bytes], counts: np.ndarray, rounds: int) -> None:
-        """Expectation maximisation: counts holds how often each word occurs in each language."""
-        parts = []
+    def expected(self, words: list[bytes], language: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each piece of each language is used (pieces x languages) in words seen ``times`` in one language."""
+        used = np.zeros(self.chances.size)
         order = np.argsort([len(w) for w in words], kind="stable")
-        for start in range(0, len(words), 4096):
-            part = order[start:start + 4096]
-            parts.append((*self.cuts([words[i] for i in part]), counts[part]))
-        for _ in range(rounds):
-            expected = np.zeros((len(self.pieces) + 1, len(self.languages)))
-            chances = np.vstack([self.chances, np.zeros(len(self.languages))])
-            for lengths, found, times in parts:
-                sums = self.forward(found)
-                rest = np.zeros_like(sums)
-                rest[lengths, np.arange(len(lengths))] = times / sums[lengths, np.arange(len(lengths))]
-                for end in range(found.shape[1] - 1, -1, -1):
-                    for k in range(min(LONGEST_PIECE, end + 1)):
-                        piece = found[:, end, k]
-                        use = chances[piece] * rest[end + 1]
-                        rest[end - k] += use
-                        for language in range(len(self.languages)):
-                            expected[:, language] += np.bincount(piece, sums[end - k][:, language] * use[:, language], len(expected))
-            expected = expected[:-1] + 0.01
-            self.chances = expected / expected.sum(0)
+        for part in (order[i:i + TOGETHER] for i in range(0, len(order), TOGETHER)):
+            cuts = self.cuts([words[i] for i in part])
+            word = np.searchsorted(cuts.first, cuts.begin, "right") - 1
+            cell = cuts.piece * len(self.languages) + language[part][word]
+            chance = self.chances.ravel()[cell]
+            sums = self.forward(cuts, chance[:, None])[:, 0]
+            # The share of a word's likelihood that passes each place, carried back from its end.
+            share, uses = np.zeros(len(sums)), np.zeros(len(chance))
+            share[cuts.first[1:] - 1] = times[part]
+            for step in reversed(cuts.steps):
+                begin, end = cuts.begin[step], cuts.end[step]
+                uses[step] = share[end] * np.exp(sums[begin] - sums[end]) * chance[step]
+                np.add.at(share, begin, uses[step])
+            used += np.bincount(cell, uses, len(used))
+        return used.reshape(self.chances.shape)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log likelihood of each word in each language."""
-        parts, owner = [], []
-        for i, word in enumerate(words):
-            data = b" " + word.encode()
-            for start in range(0, len(data), LONGEST_WORD):
-                parts.append(data[start:start + LONGEST_WORD])
-                owner.append(i)
-        scores, owner = np.zeros((len(words), len(self.languages))), np.array(owner)
-        order = np.argsort([len(p) for p in parts], kind="stable")
-        for start in range(0, len(parts), 8192):
-            part = order[start:start + 8192]
-            lengths, found = self.cuts([parts[i] for i in part])
-            np.add.at(scores, owner[part], np.log(self.forward(found)[lengths, np.arange(len(part))]))
+        """Log likelihood of each whole word in each language."""
+        scores, data = np.zeros((len(words), len(self.languages))), [b" " + w.encode() for w in words]
+        order = np.argsort([len(w) for w in data], kind="stable")
+        for part in (order[i:i + TOGETHER] for i in range(0, len(order), TOGETHER)):
+            cuts = self.cuts([data[i] for i in part])
+            scores[part] = self.forward(cuts, self.chances[cuts.piece])[cuts.first[1:] - 1]
         return scores
 
     def text_scores(self, texts: list[str]) -> np.ndarray:
@@ -165,22 +177,39 @@ class LanguageModel:
         self.__init__(**state)
 
 
+def _expectation(counts: DataFrame, model: LanguageModel) -> np.ndarray:
+    """Expected uses of every piece in every language, summed over the words where they lie."""
+    shared = counts.sparkSession.sparkContext.broadcast(model)  # fixed vocabulary x languages
+
+    def uses(batches):
+        for batch in batches:
+            if batch.num_rows:
+                words = [b" " + w.encode() for w in batch.column("word").to_pylist()]
+                used = shared.value.expected(words, batch.column("language").to_numpy(), batch.column("n").to_numpy().astype(float)).ravel()
+                cells = np.flatnonzero(used)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(used[cells])], names=["cell", "used"])
+
+    rows = counts.mapInArrow(uses, "cell bigint, used double").groupBy("cell").agg(F.sum("used").alias("used")).toPandas()
+    return np.bincount(rows["cell"], rows["used"], model.chances.size).reshape(model.chances.shape)
+
+
 def train_language_model(labelled: DataFrame, vocabulary: str, sample: int = 8000, rounds: int = 3) -> LanguageModel:
-    """Fits piece probabilities to the non-null ``lang`` of labelled texts.
+    """Fits piece probabilities to the non-null ``lang`` of labelled texts by expectation maximisation.
 
     Learns from all words of about ``sample`` documents; ``vocabulary`` is a rank
     file. Without a labelled text the model knows no language and answers ``und``.
     """
     rows = bounded_sample(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), sample)
-    counts = (rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-              .groupBy("lang", "word").count().toPandas())
-    languages, pieces = sorted(counts["lang"].unique()), read_pieces(vocabulary)
-    table = counts.pivot_table(index="word", columns="lang", values="count", fill_value=0) if languages else None
-    shares = counts.groupby("lang")["count"].sum().reindex(languages).to_numpy(float)
-    start = np.full((len(pieces), len(languages)), 1 / len(pieces))
-    model = LanguageModel(pieces, list(languages), start, np.log(shares / shares.sum()) if languages else shares)
-    if languages:
-        model.learn([(" " + w).encode()[:LONGEST_WORD] for w in table.index], table[languages].to_numpy(float), rounds)
+    words = stage(rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+                  .groupBy("lang", "word").agg(F.count("*").alias("n")), "words")
+    shares = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}  # a row a language
+    languages, pieces = sorted(shares), read_pieces(vocabulary)
+    prior = np.log(np.array([shares[x] for x in languages]) / max(sum(shares.values()), 1))
+    model = LanguageModel(pieces, languages, np.full((len(pieces), len(languages)), 1 / len(pieces)), prior)
+    counts = words.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "word", "n") if languages else words
+    for _ in range(rounds if languages else 0):
+        used = _expectation(counts, model) + 0.01
+        model.chances = used / used.sum(0)
     return model
 
 
