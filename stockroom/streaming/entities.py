@@ -23,10 +23,13 @@ def stream_feed_to_bronze(spark: SparkSession, feed_stream: DataFrame, table: Br
     """Append every delivered feed line to bronze sales, each micro-batch as one load.
 
     The load id is the batch id, and a load is written by replacing its own
-    folder, so a batch replayed after a restart lands once.
+    folder, so a batch replayed after a restart lands once. A load counts once
+    it is recorded; recording it again changes nothing.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        table.write_load(feed_to_bronze(batch), f"stream-{batch_id:012d}")
+        name = f"stream-{batch_id:012d}"
+        table.write_load(feed_to_bronze(batch), name)
+        table.record(table.spark.createDataFrame([(name, name)], "load string, name string"))
 
     run(lambda: feed_stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start())
