@@ -40,7 +40,16 @@ LINE_COLUMNS = ["value", "source_file", "delivered_at"]
 
 
 def scan_lines(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
-    """The lines of text files at ``path``, each with its file and the time that was last changed."""
-    return spark.read.format("text").options(**(options or {})).load(path).select(
-        "value", F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"))
+    """The lines of text files at ``path``, each with its file and the time that was last changed.
+
+    With the option ``wholetext`` a file is one row, without the line end that
+    closes it. Folders named ``source_file=...`` or ``delivered_at=...`` state
+    where files came from and when, and take precedence.
+    """
+    rows = spark.read.format("text").options(**(options or {})).load(path)
+    value, named = F.col("value"), set(rows.columns)
+    if str((options or {}).get("wholetext", "")).lower() == "true":
+        value = F.regexp_replace("value", r"\r?\n\z", "")
+    origin = F.col("source_file") if "source_file" in named else F.col("_metadata.file_path")
+    time = F.col("delivered_at") if "delivered_at" in named else F.col("_metadata.file_modification_time")
+    return rows.select(value.alias("value"), origin.cast("string").alias("source_file"), time.cast("timestamp").alias("delivered_at"))

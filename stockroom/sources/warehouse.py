@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators.quality import require
@@ -19,6 +19,14 @@ from stockroom.schemas import TABLES, TableSpec
 from stockroom.session import new_folder
 
 
+def _fitting(column: str, given: str, kept: str) -> Column:
+    """The column as type ``kept``; a value that does not survive the way there and back is an error."""
+    value = F.col(column).try_cast(kept)
+    lossless = value.try_cast(given).eqNullSafe(F.col(column)) if kept != "string" else F.lit(True)
+    return F.when(lossless, value).otherwise(F.raise_error(F.concat(
+        F.lit(f"{column} is {kept} in the table and cannot hold "), F.col(column).cast("string")))).alias(column)
+
+
 class Warehouse:
     """Reads and writes the warehouse's tables by their ``layer.table`` names."""
 
@@ -81,13 +89,15 @@ class Warehouse:
         """Append rows; columns new to the table widen it and read as NULL in older rows.
 
         A column the table already has keeps the table's type, so a batch whose
-        reader inferred a wider or narrower type is cast on the way in.
+        reader inferred another type is cast on the way in. A value that the
+        table's type cannot hold (2.75 or a word for an INT) fails the append.
         """
         if self.exists(table):
             current = self.read(table, merge_schema=True)
             types = dict(current.dtypes)
             ordered = [c for c in current.columns if c in df.columns] + [c for c in df.columns if c not in types]
-            df = df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in ordered])
+            given = dict(df.dtypes)
+            df = df.select(*[_fitting(c, given[c], types[c]) if given[c] != types.get(c, given[c]) else F.col(c) for c in ordered])
         self._writer(df, partition_by).mode("append").parquet(self.path(table))
         return self.read(table, merge_schema=True)
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from stockroom.operators.calendar import calendar
 from stockroom.operators.quality import foreign_key, non_negative, not_null, run_rules, unique
 from stockroom.plans import ingest
+from stockroom.plans.ingest import ingest_files
+from stockroom.session import new_folder
 from stockroom.sources.bronze import BronzeTable
-from stockroom.sources.feed import parse_lines
+from stockroom.sources.feed import SALES_LINE_FIELDS, parse_lines
 from stockroom.sources.tables import read_raw
 
 
@@ -107,3 +109,19 @@ def test_calendar(spark):
         raise AssertionError("reversed range accepted")
     except ValueError:
         pass
+
+
+def test_json_files_over_several_lines(spark, tmp_path):
+    """Made-up files: an indented array with one broken record, one object and broken texts; an empty file holds no record."""
+    texts = {"array": '[\n  {\n    "sale_id": "S1",\n    "quantity": 2\n  },\n  {\n    "sale_id": "S2",\n    "quantity": "two"\n  }\n]\n',
+             "object": '{\n  "sale_id": "S3",\n  "unit_price": 1.50\n}', "broken": '[\n  {"sale_id": "S4"},\n  {"sale_id"', "empty": "",
+             "mixed": '[{"sale_id": "S5"}, 7]', "none": "[]", "two": '{"sale_id": "S6"}\n{"sale_id": "S7"}'}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    table = BronzeTable(spark, new_folder(spark, "bronze"))
+    ingest_files(table, str(tmp_path), "json", SALES_LINE_FIELDS, {"multiLine": "true"})
+    rows = [(r["_source_file"].split("/")[-1][:-5], r["sale_id"], r["quantity"], r["unit_price"], r["_corrupt_record"]) for r in table.read().collect()]
+    broken = '{"sale_id":"S2","quantity":"two"}'
+    assert sorted(rows, key=repr) == sorted([
+        ("array", "S1", 2, None, None), ("array", None, None, None, broken), ("object", "S3", None, 1.5, None),
+        *[(name, None, None, None, texts[name]) for name in ("broken", "mixed", "two")]], key=repr)

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stockroom.session import new_folder
 from stockroom.sources.files import scan_files, with_lineage
 from stockroom.sources.warehouse import Warehouse, create_tables
 
@@ -61,3 +62,15 @@ def test_not_null_columns_are_enforced_on_write(spark, tmp_path):
         F.lit("paid").alias("status"))
     with pytest.raises(Exception, match="NULL in required columns"):
         wh.overwrite(bad, "gold.dim_billing")
+
+
+def test_appended_values_fit_or_fail(spark):
+    wh = Warehouse(spark, new_folder(spark, "append"))
+    wh.append(spark.sql("select 1 as n, 'a' as name"), "bronze.numbers")
+    wh.append(spark.sql("select cast(2.0 as double) as n, 5 as name union all select null, 6"), "bronze.numbers")
+    wh.append(spark.sql("select '7' as n, 'b' as name, true as added"), "bronze.numbers")
+    assert sorted((r.n or 0, r["name"]) for r in wh.read("bronze.numbers").collect()) == [(0, "6"), (1, "a"), (2, "5"), (7, "b")]
+    for wrong in ("cast(2.75 as double)", "'seven'", "5000000000"):
+        with pytest.raises(Exception, match="cannot hold"):
+            wh.append(spark.sql(f"select {wrong} as n, 'c' as name"), "bronze.numbers")
+    assert wh.read("bronze.numbers").count() == 4
