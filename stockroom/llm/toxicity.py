@@ -145,8 +145,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     if model.trees is None:
         return docs.select(*(docs.columns if keep is None else keep)).withColumn("score", F.lit(model.share))
     kept = [c for c in (docs.columns if keep is None else keep) if c != "score"]
-    rows = _with_features(docs, model.lexicon, model.weights, kept)
-    rows = rows.select(*kept, array_to_vector("features").alias("features"))
-    rows = model.trees.transform(rows).select(*kept, vector_to_array("probability")[1].alias("margin"))
+    # The other columns travel in one, so that none clashes with those that the models add.
+    rows = _with_features(docs.select(F.struct(*kept).alias("carried"), "text"), model.lexicon, model.weights, ["carried"])
+    rows = rows.select("carried", array_to_vector("features").alias("features"))
+    rows = model.trees.transform(rows).select("carried", vector_to_array("probability")[1].alias("margin"))
     # The calibrated value, moved a little by the margin so that texts of one step keep their order.
-    return model.calibration.transform(rows).select(*kept, (0.999 * F.col("prediction") + 0.001 * F.col("margin")).alias("score"))
+    scored = model.calibration.transform(rows).select("carried", (0.999 * F.col("prediction") + 0.001 * F.col("margin")).alias("score"))
+    return scored.select("carried.*", "score")
