@@ -8,7 +8,8 @@ assumes one writer per table at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,6 +144,22 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``stage`` whose copies are deleted at the end, unless the work failed and may need them."""
+    folders = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        folders.append(new_folder(spark, "temporary"))
+        df.write.parquet(folders[-1])
+        return spark.read.parquet(folders[-1])
+
+    yield keep
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def create_tables(spark: SparkSession, root: str, tables: Iterable[TableSpec] | None = None) -> DataFrame:
     """Create the databases and the empty warehouse tables that do not exist yet.
 
