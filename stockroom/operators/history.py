@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import open_end, utc_timestamp
@@ -90,12 +90,30 @@ def merge_history(target: DataFrame, history: DataFrame, key: str, tracked: Sequ
 
 def build_history(history: DataFrame, key: str, tracked: Sequence[str], key_col: str, as_of,
                   from_col: str = "effective_from", attributes: Sequence[str] | None = None) -> DataFrame:
-    """A type-2 dimension built from scratch: ``merge_history`` into an empty target."""
+    """A type-2 dimension built from scratch; the same as ``merge_history`` into an empty target."""
     attributes = list(attributes or tracked)
-    empty = history.sparkSession.createDataFrame(
-        [], history.select(F.lit(0).cast("long").alias(key_col), key, *attributes, from_col).schema)
-    return merge_history(empty, history, key, tracked, key_col, as_of, from_col=from_col,
-                         attributes=attributes)
+    numbered = number_rows(compact_history(history.select(key, *attributes, from_col), key, tracked, from_col), [key, from_col], key_col)
+    return close_versions(numbered, key, as_of, from_col=from_col).select(
+        key_col, key, *attributes, from_col, "effective_to", "current_flag")
+
+
+def joint_history(first: DataFrame, second: DataFrame, key: str, first_col: str, second_col: str) -> DataFrame:
+    """Two histories of the same keys as one: spans in which neither changes, with a column of each.
+
+    One lookup in the joint history replaces two in a row, so a large table is
+    shuffled and joined once. Versions of a key leave no gaps, so the last one
+    that started is valid.
+    """
+    starts = first.select(key, "effective_from", first_col).unionByName(
+        second.select(key, "effective_from", second_col), allowMissingColumns=True)
+    starts = starts.groupBy(key, "effective_from").agg(F.max(first_col).alias(first_col), F.max(second_col).alias(second_col))
+    order = Window.partitionBy(key).orderBy("effective_from")
+    latest = lambda column: F.last(column, ignorenulls=True).over(order).alias(column)
+    spans = starts.select(key, "effective_from", F.coalesce(F.lead("effective_from").over(order), open_end()).alias("effective_to"),
+                          latest(first_col), latest(second_col))
+    # The window leaves the spans partitioned by key. Adaptive execution splits a hot key only
+    # between two shuffles, so the spans, which are few, are dealt out anew before a lookup shuffles them.
+    return spans.hint("rebalance")
 
 
 def version_at(facts: DataFrame, dim: DataFrame, key: str, at: str, take: dict[str, str],

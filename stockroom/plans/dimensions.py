@@ -11,6 +11,8 @@ from stockroom.functions.columns import utc_day
 from stockroom.operators.calendar import calendar
 from stockroom.operators.history import (
     build_history,
+    close_versions,
+    compact_history,
     current_versions,
     merge_history,
     replay_batches,
@@ -54,6 +56,12 @@ def dimension(silver_rows: DataFrame, spec: HistorySpec, as_of=params.AS_OF) ->
     return build_history(silver_rows, spec.key, list(spec.tracked), spec.key_col, as_of)
 
 
+def versions(silver_rows: DataFrame, spec: HistorySpec, as_of=params.AS_OF) -> DataFrame:
+    """The versions of ``dimension`` without surrogate keys, for readers that go by business key: numbering reads all rows twice."""
+    history = compact_history(silver_rows.select(spec.key, *spec.tracked, "effective_from"), spec.key, list(spec.tracked))
+    return close_versions(history, spec.key, as_of)
+
+
 def dim_customer(silver_customers: DataFrame, as_of=params.AS_OF) -> DataFrame:
     return dimension(silver_customers, CUSTOMER, as_of)
 
@@ -78,7 +86,10 @@ def merge_dimension(wh: Warehouse, silver_rows: DataFrame, spec: HistorySpec, as
     columns = [spec.key_col, spec.key, *attrs, "effective_from", "effective_to", "current_flag"]
     stored = wh.exists(spec.table)
     target = wh.read(spec.table).select(*columns) if stored else wh.read_or_empty(spec.table).select(*columns)
-    merged = merge_history(target, silver_rows, spec.key, attrs, spec.key_col, as_of, touched=touched)
+    if stored or touched is not None:
+        merged = merge_history(target, silver_rows, spec.key, attrs, spec.key_col, as_of, touched=touched)
+    else:
+        merged = dimension(silver_rows, spec, as_of)
     # Stage only when the merge reads the table it replaces.
     return wh.overwrite(stage(merged, "dim") if stored else merged, spec.table).select(*columns)
 

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import params
-from stockroom.plans.dimensions import dim_customer, dim_pricing, dim_product, dim_date
+from stockroom.plans.dimensions import CUSTOMER, PRICING, PRODUCT, dim_customer, dim_date, dim_pricing, dim_product, versions
 from stockroom.plans.silver import clean_billing, clean_customers, clean_pricing, clean_products, clean_sales
 from stockroom.sources.tables import read_raw
 
@@ -60,6 +60,18 @@ class Inputs:
     def dim_pricing(self) -> DataFrame:
         return dim_pricing(self.pricing, self.as_of)
 
+    @cached_property
+    def customer_versions(self) -> DataFrame:
+        return versions(self.customers, CUSTOMER, self.as_of)
+
+    @cached_property
+    def product_versions(self) -> DataFrame:
+        return versions(self.products, PRODUCT, self.as_of)
+
+    @cached_property
+    def price_versions(self) -> DataFrame:
+        return versions(self.pricing, PRICING, self.as_of)
+
     @cached_property
     def calendar(self) -> DataFrame:
         return dim_date(self.spark, self.raw("holidays"))

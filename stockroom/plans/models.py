@@ -101,7 +101,7 @@ CATEGORIES = ["Fiction", "Children's Books", "Science", "History", "Comics", "Bo
 
 def product_texts(inp: Inputs) -> DataFrame:
     """Current product versions with their latest description and, where valid, their category label."""
-    current = current_versions(inp.dim_product).select("product_id", "title", "category")
+    current = current_versions(inp.product_versions).select("product_id", "title", "category")
     described = latest_per_key(inp.products.select("product_id", "effective_from", "description"),
                                ["product_id"], [F.col("effective_from")]).drop("effective_from")
     return (current.join(described, "product_id", "left")
@@ -194,7 +194,7 @@ def demand_forecast_weekly(spark: SparkSession, tables_dir: str, horizon: int =
     pandas group.
     """
     inp = Inputs(spark, tables_dir)
-    cat = current_versions(inp.dim_product).select("product_id", "category")
+    cat = current_versions(inp.product_versions).select("product_id", "category")
     delivered = F.to_date("_ingest_ts")
     sales = inp.sales.where((F.col("sale_date") < F.lit(as_of.date().isoformat()).cast("date"))
                             & F.col("sale_date").between(F.date_sub(delivered, 365), F.date_add(delivered, 1)))
@@ -267,8 +267,8 @@ def customer_churn_model(spark: SparkSession, tables_dir: str, horizon_days: int
     sales = inp.sales.where(F.col("sale_date") <= F.lit(as_of.date().isoformat()).cast("date"))
     last_day = sales.agg(F.max("sale_date")).first()[0]
     cutoff = last_day - dt.timedelta(days=horizon_days)
-    current = current_versions(inp.dim_customer)
-    train = churn_features(sales, versions_at(inp.dim_customer, dt.datetime.combine(cutoff, dt.time())), cutoff)
+    current = current_versions(inp.customer_versions)
+    train = churn_features(sales, versions_at(inp.customer_versions, dt.datetime.combine(cutoff, dt.time())), cutoff)
     later = sales.where(F.col("sale_date") >= F.lit(cutoff.isoformat()).cast("date")).select("customer_id").distinct()
     train = train.join(later.withColumn("_back", F.lit(1)), "customer_id", "left").withColumn(
         "label", F.col("_back").isNull().cast("double"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.columns import month_start, utc_day, utc_midnight
-from stockroom.operators.history import current_versions, version_at
+from stockroom.operators.history import current_versions, joint_history, version_at
 from stockroom.plans.inputs import Inputs
 from stockroom.plans.dimensions import CUSTOMER_HISTORY_SQL, PRODUCT_HISTORY_SQL
 from stockroom.plans.silver import CLEAN_BILLING_SQL, CLEAN_CUSTOMERS_SQL, CLEAN_SALES_SQL, judge_sales, latest_sales
@@ -41,7 +41,7 @@ def daily_revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gross_sales_by_year_category_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gross sales, quantity and lines by year, the product's current category and channel."""
     inp = Inputs(spark, tables_dir)
-    cat = _current(inp.dim_product, "product_id", {"category": "category"})
+    cat = _current(inp.product_versions, "product_id", {"category": "category"})
     return (inp.sales.join(cat, "product_id", "left")
             .groupBy(F.year("sale_date").alias("year"), "category", "channel")
             .agg(F.count(F.lit(1)).alias("transaction_count"),
@@ -198,7 +198,7 @@ def product_first_last_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_products_per_category_year(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products by gross revenue per (year, category at sale time)."""
     inp = Inputs(spark, tables_dir)
-    rows = version_at(_at_midnight(inp.sales), inp.dim_product, "product_id", "_at", {"category": "category"})
+    rows = version_at(_at_midnight(inp.sales), inp.product_versions, "product_id", "_at", {"category": "category"})
     per = (rows.where(F.col("category").isNotNull())
            .groupBy(F.year("sale_date").alias("year"), "category", "product_id")
            .agg(F.sum("gross_amount").alias("gross_revenue"), F.sum("quantity").cast("long").alias("units")))
@@ -210,7 +210,7 @@ def top_products_per_category_year(spark: SparkSession, tables_dir: str, n: int
 
 def sales_yoy_growth_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    rows = version_at(_at_midnight(inp.sales), inp.dim_product, "product_id", "_at", {"category": "category"})
+    rows = version_at(_at_midnight(inp.sales), inp.product_versions, "product_id", "_at", {"category": "category"})
     monthly = rows.groupBy("category", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
         F.sum("gross_amount").alias("gross_revenue"))
     prev = monthly.select(F.col("category").alias("_c"), (F.col("year") + 1).alias("_y"),
@@ -226,8 +226,8 @@ def sales_yoy_growth_by_category(spark: SparkSession, tables_dir: str) -> DataFr
 def category_reclassification_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per category using the category at sale time versus today's category."""
     inp = Inputs(spark, tables_dir)
-    rows = version_at(_at_midnight(inp.sales), inp.dim_product, "product_id", "_at", {"category": "_then"})
-    rows = rows.join(_current(inp.dim_product, "product_id", {"category": "_now"}), "product_id", "left")
+    rows = version_at(_at_midnight(inp.sales), inp.product_versions, "product_id", "_at", {"category": "_then"})
+    rows = rows.join(_current(inp.product_versions, "product_id", {"category": "_now"}), "product_id", "left")
     both = rows.select(F.col("_then").alias("category"), F.col("gross_amount").alias("_t"),
                        F.lit(0.0).alias("_n")).unionByName(
         rows.select(F.col("_now").alias("category"), F.lit(0.0).alias("_t"), F.col("gross_amount").alias("_n")))
@@ -247,8 +247,8 @@ def sales_price_exact_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_deviation_report(spark: SparkSession, tables_dir: str, threshold: float = 0.05) -> DataFrame:
     """Unit price against list price less discount valid on the sale day; flags deviations over 5%."""
     inp = Inputs(spark, tables_dir)
-    rows = version_at(_at_midnight(inp.sales), inp.dim_pricing, "product_id", "_at",
-                      {"list_price": "_lp", "discount": "_disc", "pricing_key": "_pk"})
+    rows = version_at(_at_midnight(inp.sales), inp.price_versions, "product_id", "_at",
+                      {"list_price": "_lp", "discount": "_disc", "effective_from": "_pk"})
     rows = rows.where(F.col("_pk").isNotNull())
     expected = F.col("_lp") * (1 - F.col("_disc"))
     out = rows.select("sale_id", "product_id", "sale_date", "unit_price", expected.alias("expected_price"))
@@ -260,7 +260,7 @@ def price_deviation_report(spark: SparkSession, tables_dir: str, threshold: floa
 def price_history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: price versions, first start, price range, current price and largest single increase."""
     from stockroom.operators.sequence import with_previous
-    dim = Inputs(spark, tables_dir).dim_pricing
+    dim = Inputs(spark, tables_dir).price_versions
     prev = F.col("_prev_list_price")
     steps = with_previous(dim, ["product_id"], "effective_from", ["list_price"]).withColumn(
         "_inc", F.when(prev != 0, F.col("list_price") / prev - 1))
@@ -290,7 +290,7 @@ def pricing_currency_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def inactive_customers_buying(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    rows = version_at(_at_midnight(inp.sales), inp.dim_customer, "customer_id", "_at", {"is_active": "_active"})
+    rows = version_at(_at_midnight(inp.sales), inp.customer_versions, "customer_id", "_at", {"is_active": "_active"})
     return rows.where(F.col("_active") == F.lit(False)).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("gross_amount").alias("gross_revenue"),
         F.min("sale_date").alias("first_sale_date"), F.max("sale_date").alias("last_sale_date"))
@@ -298,9 +298,9 @@ def inactive_customers_buying(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def revenue_by_country_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
-    rows = version_at(_at_midnight(inp.sales), inp.dim_customer, "customer_id", "_at",
+    rows = version_at(_at_midnight(inp.sales), inp.customer_versions, "customer_id", "_at",
                       {"country": "country_at_sale"})
-    rows = rows.join(_current(inp.dim_customer, "customer_id", {"country": "country_now"}), "customer_id", "left")
+    rows = rows.join(_current(inp.customer_versions, "customer_id", {"country": "country_now"}), "customer_id", "left")
     return rows.groupBy(F.year("sale_date").alias("year"), "country_at_sale", "country_now").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("gross_amount").alias("gross_revenue"))
 
@@ -314,7 +314,7 @@ def top_customers_lifetime(spark: SparkSession, tables_dir: str, n: int = 100) -
     # A top-k report: take-ordered keeps n rows per task, then n overall.
     top = per.orderBy(F.col("gross_revenue").desc(), F.col("customer_id")).limit(n)
     w = Window.orderBy(F.col("gross_revenue").desc(), F.col("customer_id"))
-    country = _current(inp.dim_customer, "customer_id", {"country": "country"})
+    country = _current(inp.customer_versions, "customer_id", {"country": "country"})
     return (top.withColumn("rank", F.row_number().over(w)).join(country, "customer_id", "left")
             .select("rank", "customer_id", "gross_revenue", "lines", "first_sale_date", "last_sale_date",
                     "country"))
@@ -442,9 +442,10 @@ def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales lacking a customer, product, price version or invoice on their sale day."""
     inp = Inputs(spark, tables_dir)
     rows = _at_midnight(inp.sales.select("sale_id", "sale_date", "customer_id", "product_id", "billing_id"))
-    rows = version_at(rows, inp.dim_customer, "customer_id", "_at", {"customer_key": "_c"})
-    rows = version_at(rows, inp.dim_product, "product_id", "_at", {"product_key": "_p"})
-    rows = version_at(rows, inp.dim_pricing, "product_id", "_at", {"pricing_key": "_q"})
+    rows = version_at(rows, inp.customer_versions, "customer_id", "_at", {"effective_from": "_c"})
+    offers = joint_history(inp.product_versions.withColumn("_p", F.lit(True)), inp.price_versions.withColumn("_q", F.lit(True)),
+                           "product_id", "_p", "_q")
+    rows = version_at(rows, offers, "product_id", "_at", {"_p": "_p", "_q": "_q"})
     bills = inp.billing.select("billing_id", F.lit(True).alias("_b"))
     rows = rows.join(bills, "billing_id", "left")
     out = rows.select("sale_id", "sale_date", F.col("_c").isNull().alias("no_customer"),

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stockroom.operators.history import build_history, merge_history, replay_batches, version_at
+from stockroom.operators.history import build_history, joint_history, merge_history, replay_batches, version_at
 from stockroom.operators.keys import number_rows
 
 UTC = dt.timezone.utc
@@ -110,3 +110,23 @@ def test_merging_a_month_again_into_the_backfill_changes_nothing(spark, small_di
     again = merge_history(dim, history, "customer_id", list(dimensions.CUSTOMER.tracked), "customer_key", AS_OF,
                           touched=touched)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, dim.collect()), key=repr)
+
+
+def test_joint_history_looks_up_as_two_lookups_in_a_row(spark):
+    first = build_history(spark.createDataFrame([("k", "A", 1, t(2)), ("k", "B", 1, t(5)), ("one", "A", 1, t(1))], ROWS), "id",
+                          ["a", "b"], "first", AS_OF)
+    second = build_history(spark.createDataFrame([("k", "X", 1, t(1)), ("k", "Y", 1, t(5)), ("k", "Z", 1, t(7)), ("two", "X", 1, t(3))], ROWS),
+                           "id", ["a", "b"], "second", AS_OF)
+    facts = spark.createDataFrame([(k, t(day)) for k in ["k", "one", "two", "none"] for day in range(1, 9)], "id string, at timestamp")
+    take = {"first": "first", "second": "second"}
+    once = version_at(facts, joint_history(first, second, "id", *take), "id", "at", take)
+    twice = version_at(version_at(facts, first, "id", "at", {"first": "first"}), second, "id", "at", {"second": "second"})
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_history_built_at_once_equals_a_merge_into_an_empty_table(spark):
+    rows = spark.createDataFrame([(f"k{i % 7}", "AB"[i % 3 == 0], i % 2, t(1 + i % 9)) for i in range(63)], ROWS).dropDuplicates(["id", "effective_from"])
+    empty = spark.createDataFrame([], "key bigint, id string, a string, b int, effective_from timestamp")
+    merged = merge_history(empty, rows, "id", ["a", "b"], "key", AS_OF)
+    built = build_history(rows, "id", ["a", "b"], "key", AS_OF)
+    assert built.columns == merged.columns and sorted(map(tuple, built.collect())) == sorted(map(tuple, merged.collect()))

@@ -32,3 +32,35 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 def test_dedup_is_an_aggregation_with_partial_step(spark, small_dir):
     plan = plan_of(Inputs(spark, small_dir).sales)
     assert "partial_max" in plan and "Window" not in plan.split("Exchange")[-1]
+
+
+def test_hot_product_is_split_in_the_fact_lookup(spark):
+    from pyspark.sql import functions as F
+    from stockroom.functions.columns import open_end
+    from stockroom.plans.facts import fact_rows_at_sale_day
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    product = F.concat(F.lit("P"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500))
+    sales = spark.range(0, 60000, 1, 16).select(
+        F.col("id").cast("string").alias("sale_id"), product.alias("product_id"), (F.col("id") % 900).cast("string").alias("customer_id"),
+        F.lit("B").alias("billing_id"), F.lit("2024-01-01").cast("date").alias("sale_date"), F.lit("ST").alias("store_id"),
+        F.lit(1).alias("quantity"), *[F.rand(1).alias(c) for c in ("net_amount", "tax_amount", "gross_amount")], F.lit("web").alias("channel"))
+
+    def dim(prefix, key, name):
+        return spark.range(900).select(F.concat(F.lit(prefix), "id").alias(key), F.col("id").alias(name),
+                                       F.timestamp_seconds(F.lit(0)).alias("effective_from"), open_end().alias("effective_to"))
+    calendar = spark.sql("SELECT DATE'2024-01-01' AS date, 20240101 AS date_key")
+    bills = spark.createDataFrame([("B", 1)], "billing_id string, billing_key long")
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        fact = fact_rows_at_sale_day(sales, dim("", "customer_id", "customer_key"), dim("P", "product_id", "product_key"),
+                                     dim("P", "product_id", "pricing_key"), bills, calendar).select("sale_id", "product_key", "pricing_key")
+        assert all(r.product_key == r.pricing_key >= 0 for r in fact.collect())
+        joins = [line for line in plan_of(fact).split("Initial Plan")[0].splitlines() if "SortMergeJoin" in line and "product_id" in line]
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(joins) == 1 and "SortMergeJoin(skew=true)" in joins[0]
