@@ -50,7 +50,8 @@ def close_versions(versions: DataFrame, key: str, as_of, from_col: str = "effect
 
 def merge_history(target: DataFrame, history: DataFrame, key: str, tracked: Sequence[str],
                   key_col: str, as_of, touched: DataFrame | None = None,
-                  from_col: str = "effective_from", attributes: Sequence[str] | None = None) -> DataFrame:
+                  from_col: str = "effective_from", attributes: Sequence[str] | None = None,
+                  above: int | None = None) -> DataFrame:
     """Merge source history into a stored type-2 dimension and return the new dimension.
 
     ``history`` holds all known source rows (one per key and ``from_col``) of
@@ -59,7 +60,8 @@ def merge_history(target: DataFrame, history: DataFrame, key: str, tracked: Sequ
     Each touched key gets the timeline a full build would give, with one
     exception: a stored version is never dropped and keeps its surrogate key,
     while a source row at a stored start replaces its attributes. New versions
-    get keys above every key in use. Untouched keys stay as stored, apart from
+    get keys above every key in use (or ``above``, where ``target`` is only a part
+    of the dimension). Untouched keys stay as stored, apart from
     their current flags, which follow ``as_of``. Merging the same input again
     changes nothing.
     """
@@ -80,7 +82,7 @@ def merge_history(target: DataFrame, history: DataFrame, key: str, tracked: Sequ
                .withColumnRenamed(key_col, "_stored_key"))
     timeline = kept.unionByName(orphans)
 
-    base = max_key(target, key_col)
+    base = max_key(target, key_col) if above is None else above
     fresh = number_rows(timeline.where(F.col("_stored_key").isNull()).drop("_stored_key"),
                         [key, from_col], key_col, start=base)
     kept_keys = timeline.where(F.col("_stored_key").isNotNull()).withColumnRenamed("_stored_key", key_col)

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows are spread over this many hash buckets; each bucket is numbered on its
-# own and offset by the sizes of the buckets before it. Changing it renumbers
-# new rows, so it is fixed.
-KEY_BUCKETS = 1024
+# own and offset by the sizes of the buckets before it. A task takes as many
+# buckets as its share of the shuffle holds, so tasks stay level as rows grow; of
+# 500 billion rows, a bucket holds two million. Changing it renumbers new rows, so
+# it is fixed.
+KEY_BUCKETS = 1 << 18
 
 
 def number_rows(df: DataFrame, order: Sequence[str], out: str, start: int | Column = 0) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.columns import utc_day
+from stockroom.functions.columns import utc_day, utc_timestamp
 from stockroom.operators.calendar import calendar
 from stockroom.operators.history import (
     build_history,
@@ -178,28 +178,6 @@ def dim_date_job(spark: SparkSession, tables_dir: str, warehouse_root: str | Non
     return wh.overwrite(cal, "gold.dim_date")
 
 
-def dimension_by_month(silver_rows: DataFrame, wh: Warehouse, spec: HistorySpec, as_of=params.AS_OF) -> DataFrame:
-    """Load a type-2 dimension month by month of delivery, oldest first.
-
-    Each month merges the full silver history (up to that month) of the
-    members the month delivered, so late versions land in place and stored
-    versions keep their keys. Each month's result is staged in the shared
-    scratch folder and is the next month's target; the last one overwrites
-    the stored table. A month merged twice changes nothing.
-    """
-    columns = [spec.key_col, spec.key, *spec.tracked, "effective_from", "effective_to", "current_flag"]
-    rows = stage(silver_rows.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month")), "silver")
-    # One row per delivery month: a short list.
-    months = [r[0] for r in rows.select("_month").distinct().orderBy("_month").collect()]
-    target = stage(wh.read_or_empty(spec.table).select(*columns), "dim-month")
-    for month in months:
-        history = rows.where(F.col("_month") <= F.lit(month))
-        touched = rows.where(F.col("_month") == F.lit(month)).select(spec.key).distinct()
-        merged = merge_history(target, history, spec.key, list(spec.tracked), spec.key_col, as_of, touched=touched)
-        target = stage(merged, "dim-month")
-    return wh.overwrite(target, spec.table).select(*columns)
-
-
 def dimension_backfill(silver_rows: DataFrame, spec: HistorySpec, as_of=params.AS_OF) -> DataFrame:
     """The dimension a month-by-month load reaches, computed in one pass (``replay_batches``)."""
     rows = silver_rows.withColumn("_month", F.trunc(utc_day("_ingest_ts"), "month"))
@@ -211,32 +189,71 @@ def customer_dimension_backfill(silver_customers: DataFrame, as_of=params.AS_OF)
     return dimension_backfill(silver_customers, CUSTOMER, as_of)
 
 
+def _merge_into_buckets(wh: Warehouse, spec: HistorySpec, history: DataFrame, keys: DataFrame, bucket: Column, as_of) -> None:
+    """Merge the ``history`` of ``keys`` into the stored dimension, rewriting only buckets that hold one of them or an outdated flag."""
+    stored = wh.read(spec.table)
+    at = utc_timestamp(as_of)
+    outdated = stored.where(F.col("current_flag") != ((F.col("effective_from") <= at) & (at < F.col("effective_to"))))
+    buckets = stage(keys.select(bucket).unionByName(outdated.select("bucket")).distinct(), "buckets")
+    held = stored.join(F.broadcast(buckets), "bucket", "left_semi")  # one row per bucket at most
+    merged = merge_history(held, history, spec.key, list(spec.tracked), spec.key_col, as_of, touched=keys,
+                           above=max_key(stored, spec.key_col))
+    wh.replace_partitions(merged.select("*", bucket), spec.table, "bucket", buckets)
+
+
+def load_new_months(wh: Warehouse, silver_rows: DataFrame, spec: HistorySpec, as_of=params.AS_OF, buckets: int = 8) -> DataFrame:
+    """Bring a stored type-2 dimension up to date with what was delivered since its last load; return it.
+
+    The rows not yet in the stored silver table are merged month by month of
+    delivery, oldest first. Each month gives the members it delivered the timeline
+    of all their rows up to that month, so late versions land in place, and stored
+    versions keep their surrogate keys. The first load computes all months in one
+    pass. The dimension is laid out by a hash of its business key in ``buckets``
+    folders (the number stays fixed for a table); a merge leaves the others as they are.
+
+    Silver is replaced last: a stopped load is merged again, which changes nothing.
+    """
+    columns = [spec.key_col, spec.key, *spec.tracked, "effective_from", "effective_to", "current_flag"]
+    bucket = F.pmod(F.xxhash64(spec.key), F.lit(buckets)).cast("int").alias("bucket")
+    silver_rows = stage(silver_rows, "silver")
+    if not wh.exists(spec.table):
+        wh.overwrite(dimension_backfill(silver_rows, spec, as_of).select(*columns, bucket), spec.table, ["bucket"])
+    else:
+        if "bucket" not in wh.read(spec.table).columns:  # stored by a full load
+            wh.overwrite(stage(wh.read(spec.table).select(*columns, bucket), "dim"), spec.table, ["bucket"])
+        identity = [spec.key, "effective_from", "_ingest_ts"]
+        month = F.trunc(utc_day("_ingest_ts"), "month")
+        new = stage(silver_rows.join(wh.read_or_empty(spec.silver_table).select(*identity), identity, "left_anti")
+                    .select(spec.key, month.alias("month")), "new")
+        # One row per delivery month: a short list.
+        months = [r[0] for r in new.where("month is not null").select("month").distinct().orderBy("month").collect()]
+        for last in months:
+            _merge_into_buckets(wh, spec, silver_rows.where(month <= F.lit(last)),
+                                new.where(F.col("month") == F.lit(last)).select(spec.key).distinct(), bucket, as_of)
+        if not months:  # flags may still be outdated
+            _merge_into_buckets(wh, spec, silver_rows, new.select(spec.key), bucket, as_of)
+    wh.overwrite(silver_rows, spec.silver_table)
+    return wh.read(spec.table).select(*columns)
+
+
 def dim_product_incremental_job(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                                 as_of=params.AS_OF) -> DataFrame:
-    """Build gold.dim_product as loading silver products one delivery month at a time would.
+    """Merge the product months delivered since the last load into gold.dim_product.
 
     A product version starts when it is delivered, so none arrives late, and the
-    result equals a full load. Keys grow from month to month; ``merge_dimension``
-    adds later months and keeps them.
+    result equals a full load, surrogate keys aside.
     """
-    wh = _warehouse(spark, warehouse_root)
-    silver_rows = _silver(wh, spark, tables_dir, PRODUCT.silver_table)
-    return wh.overwrite(dimension_backfill(silver_rows, PRODUCT, as_of), PRODUCT.table)
+    return load_new_months(_warehouse(spark, warehouse_root), clean_products(read_raw(spark, tables_dir, "products_raw")), PRODUCT, as_of)
 
 
 def dim_customer_incremental_job(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
                                  as_of=params.AS_OF) -> DataFrame:
-    """Build gold.dim_customer as loading silver customers one delivery month at a time would.
+    """Merge the customer months delivered since the last load into gold.dim_customer.
 
-    The months are replayed in one distributed pass rather than one merge job
-    per month; ``dimension_by_month`` runs the literal monthly merges
-    and gives the same table.
+    Versions that arrive late land in place. A stored version stays, even if a
+    late one before it has the same values.
     """
-    wh = _warehouse(spark, warehouse_root)
-    silver_rows = clean_customers(read_raw(spark, tables_dir, "customers_raw"))
-    cols = [CUSTOMER.key_col, "customer_id", *CUSTOMER.tracked, "effective_from", "effective_to",
-            "current_flag"]
-    return wh.overwrite(customer_dimension_backfill(silver_rows, as_of), CUSTOMER.table).select(*cols)
+    return load_new_months(_warehouse(spark, warehouse_root), clean_customers(read_raw(spark, tables_dir, "customers_raw")), CUSTOMER, as_of)
 
 
 # -- lookups over the customer history -----------------------------------------

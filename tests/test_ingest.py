@@ -125,3 +125,20 @@ def test_json_files_over_several_lines(spark, tmp_path):
     assert sorted(rows, key=repr) == sorted([
         ("array", "S1", 2, None, None), ("array", None, None, None, broken), ("object", "S3", None, 1.5, None),
         *[(name, None, None, None, texts[name]) for name in ("broken", "mixed", "two")]], key=repr)
+
+
+def test_many_files_load_in_a_few_jobs(spark, tmp_path):
+    # Deliveries made up for the test: two lines a file, one of them repeated, and lines without a file.
+    at = dt.datetime(2024, 5, 1)
+    lines = [(f'{{"sale_id": "S{i}"}}', f"f/{i // 2}.json", at) for i in range(400)] + [('{"sale_id": "S0"}', "f/0.json", at), ("broken", None, None)]
+    feed = spark.createDataFrame(lines, "value string, source_file string, delivered_at timestamp")
+    table = BronzeTable(spark, str(tmp_path / "sales"))
+    spark.sparkContext.setJobGroup("many-files", "load all files")
+    assert ingest.ingest_feed_files(spark, table, feed, max_files=3) == 3
+    assert ingest.ingest_feed_files(spark, table, feed) == 198
+    assert ingest.ingest_feed_files(spark, table, feed) == 0
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many-files")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 60
+    assert sorted(r[0] or "" for r in table.read().select("sale_id").collect()) == sorted([f"S{i}" for i in range(400)] + ["S0", ""])
+    assert sorted(r.name for r in table.completed().collect()) == sorted({name or "" for _, name, _ in lines})
