@@ -121,7 +121,13 @@ class Warehouse:
             value = row[partition_col]
             staged.select(*data_columns).limit(0).write.mode("overwrite").parquet(
                 f"{self.path(table)}/{partition_col}={value}")
-        return self.read(table)
+        return self.read(table) if self.exists(table) else staged.limit(0)
+
+    def replace_rows(self, stored: DataFrame, table: str, key: str, part: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Replace all rows of ``keys`` in the ``stored`` table, rewriting only the partitions that they are or were in."""
+        parts = stage(stored.join(keys, key, "left_semi").select(part).unionByName(rows.select(part)).distinct(), "parts")
+        others = stored.join(parts, part, "left_semi").join(keys, key, "left_anti")
+        return self.replace_partitions(others.unionByName(rows.select(*others.columns)), table, part, parts)
 
     def register(self, table: str, spec: TableSpec | None = None) -> None:
         """Make the table visible to SQL as ``layer.table`` in the session catalog; one that is there already stays as it is."""

@@ -10,12 +10,10 @@ from stockroom.functions.columns import utc_day, utc_midnight
 from stockroom.plans.reports import daily_revenue
 from stockroom.plans.silver import REJECT_COLUMNS, SALES_COLUMNS, SALES_LATEST_ORDER, judge_sales
 from stockroom.session import new_folder
+from stockroom.sources.warehouse import Warehouse, stage
 from stockroom.streaming.common import BatchLog, run, table_stream
 
-SALES_LOG_SCHEMA = ("sale_id string, _op string, customer_id string, product_id string, billing_id string, "
-                    "sale_date date, quantity int, unit_price double, tax_rate double, store_id string, "
-                    "channel string, net_amount double, tax_amount double, gross_amount double, "
-                    "_ingest_ts timestamp, _source_file string, reason string, raw_sale_date string")
+REJECT_SCHEMA = "sale_id string, reason string, raw_sale_date string, _ingest_ts timestamp, _source_file string"
 
 
 def _is_record() -> F.Column:
@@ -48,32 +46,43 @@ def sale_changes(latest: DataFrame) -> DataFrame:
 class SilverSalesStream:
     """Keeps silver sales current from the bronze sales stream, by upsert or delete per sale_id.
 
-    Files under ``root``: ``changes`` (per-batch sale changes), ``unusable``
-    (corrupt rows and rows without sale_id), ``_checkpoints``. The silver
-    table is the latest change per sale that is an upsert; it equals batch
-    cleaning of every row seen, however rows fall into batches.
+    After each batch the table ``silver.sales`` under ``root`` equals batch
+    cleaning of every row seen, however rows fall into batches; only the days
+    that the batch's sales are or were on are rewritten. Rejects go to two logs,
+    written per batch: ``rejected`` (sales whose counting delivery is invalid, and
+    their later corrections) and ``unusable`` (corrupt rows and rows without
+    sale_id). A batch that runs again after a stop changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.changes = BatchLog(spark, f"{self.root}/changes")
+        self.wh = Warehouse(spark, self.root)
+        self.rejected = BatchLog(spark, f"{self.root}/rejected")
         self.unusable = BatchLog(spark, f"{self.root}/unusable")
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        changes = stage(sale_changes(batch), "changes")  # the state is read once
+        kept = changes.where("_op = 'upsert'").select(*SALES_COLUMNS)
+        if self.wh.exists("silver.sales"):
+            self.wh.replace_rows(self.wh.read("silver.sales"), "silver.sales", "sale_id", "sale_date", changes.select("sale_id"), kept)
+        else:
+            self.wh.overwrite(kept, "silver.sales")
+        known = self.rejected.read(f"_op string, {REJECT_SCHEMA}").select("sale_id")
+        verdicts = changes.where("_op = 'reject'").unionByName(changes.where("_op != 'reject'").join(known, "sale_id", "left_semi"))
+        self.rejected.write(stage(verdicts.select("_op", *REJECT_COLUMNS), "rejected"), batch_id)
+
     def start(self, stream: DataFrame, row_filter: F.Column | None = None) -> None:
         if row_filter is not None:
             stream = stream.where(row_filter)
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self.changes.write(sale_changes(batch), batch_id)
-
         def quarantine(batch: DataFrame, batch_id: int) -> None:
             self.unusable.write(batch.where(~_is_record()).select(
                 "sale_id", F.when(F.col("_corrupt_record").isNotNull(), "corrupt_record")
                 .otherwise("missing_sale_id").alias("reason"), F.col("sale_date").alias("raw_sale_date"),
                 "_ingest_ts", "_source_file"), batch_id)
 
-        run(lambda: latest_sale_state(stream).writeStream.outputMode("update").foreachBatch(apply)
+        run(lambda: latest_sale_state(stream).writeStream.outputMode("update").foreachBatch(self._apply)
             .option("checkpointLocation", f"{self.root}/_checkpoints/changes")
             .trigger(availableNow=True).start())
         run(lambda: stream.writeStream.foreachBatch(quarantine)
@@ -81,16 +90,12 @@ class SilverSalesStream:
             .trigger(availableNow=True).start())
 
     def current(self) -> DataFrame:
-        latest = self.changes.latest(["sale_id"], SALES_LOG_SCHEMA)
-        return latest.where(F.col("_op") == "upsert").select(*SALES_COLUMNS)
+        return self.wh.read_or_empty("silver.sales").select(*SALES_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        latest = self.changes.latest(["sale_id"], SALES_LOG_SCHEMA)
-        per_sale = latest.where(F.col("_op") == "reject").select(*REJECT_COLUMNS)
-        other = self.unusable.read(", ".join(f"{c} {t}" for c, t in [
-            ("sale_id", "string"), ("reason", "string"), ("raw_sale_date", "string"),
-            ("_ingest_ts", "timestamp"), ("_source_file", "string")])).select(*REJECT_COLUMNS)
-        return per_sale.unionByName(other)
+        latest = self.rejected.latest(["sale_id"], f"_op string, {REJECT_SCHEMA}")
+        return latest.where("_op = 'reject'").select(*REJECT_COLUMNS).unionByName(
+            self.unusable.read(REJECT_SCHEMA).select(*REJECT_COLUMNS))
 
 
 def silver_sales_stream_job(spark: SparkSession, tables_dir: str, work: str | None = None,

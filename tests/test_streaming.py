@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batching, and survive a restart."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from stockroom.operators.history import merge_history
 from stockroom.plans import dimensions, reports, silver
 from stockroom.plans.inputs import Inputs
+from stockroom.schemas import SALES_RAW
 from stockroom.sources.tables import read_raw, table_path
 from stockroom.streaming import entities, sales
 from tests.conftest import assert_same_rows, rows_of_spark
@@ -95,3 +97,21 @@ def test_customer_stream_merges_to_the_full_history(spark, small_dir, landed, tm
                           tracked, "customer_key", dimensions.params.AS_OF,
                           touched=got.select("customer_id").limit(0))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+
+
+def test_silver_table_is_current_after_every_batch(spark, tmp_path):
+    # Deliveries made up for the test: sales that move to another day, are withdrawn, rejected and corrected.
+    sale = lambda name, day, quantity, hour, customer="C": (
+        name, customer, "P", None, day, quantity, 2.0, 0.5, "s", "web", dt.datetime(2024, 5, 1, hour), "f", None)
+    batches = [[sale("A", "2024-04-01", 1, 1), sale("B", "2024-04-01", 1, 1), sale("R", "no day", 1, 1)],
+               [sale("A", "2024-04-02", 3, 2), sale("B", "2024-04-01", -1, 2), sale("N", "2024-04-03", 1, 2, None)],
+               [sale("R", "2024-04-01", 5, 3), sale("A", "2024-04-09", 9, 0), sale("B", "2024-04-05", 2, 3)]]
+    src, seen, job = tmp_path / "src", [], sales.SilverSalesStream(spark, str(tmp_path / "work"))
+    for number, rows in enumerate(batches):
+        seen += rows
+        spark.createDataFrame(rows, SALES_RAW.schema_ddl).write.parquet(str(src / f"sales_raw-{number}.parquet"))
+        sales.silver_sales_stream_job(spark, str(src), str(tmp_path / "work"))
+        everything = spark.createDataFrame(seen, SALES_RAW.schema_ddl)
+        assert_same_rows(rows_of_spark(job.current()), rows_of_spark(silver.clean_sales(everything)))
+        assert_same_rows(rows_of_spark(job.rejects()), rows_of_spark(silver.sales_rejects(everything)))
+    assert {(r.sale_id, r.quantity) for r in job.current().collect()} == {("A", 3), ("B", 2), ("R", 5)}
