@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 
 from stockroom.llm.columns import add_columns, whole_text
 
-CACHED_WORDS = 600_000
+CACHE_BYTES = 64 << 20  # of encoded pre-tokens kept by each Python worker
+ENTRY_BYTES = 100  # what a dictionary takes for an entry besides its key and value
 LONG_WORD = 256  # bytes; longer pre-tokens are rare and encoded one by one
 # English endings that follow an apostrophe and form a pre-token with it.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -109,6 +111,7 @@ class BytePairEncoder:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                            + ")") if self.special else None
         self.cache: dict[str, bytes] = {}
+        self.cached_bytes = 0
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of ids, or _NEVER; an id below 0 stands for no token."""
@@ -208,6 +211,7 @@ class BytePairEncoder:
             for start in range(0, len(group), step):
                 part = group[start:start + step]
                 self.cache.update(zip(part, self._merge([w.encode() for w in part], width)))
+        self.cached_bytes += sum(sys.getsizeof(word) + sys.getsizeof(self.cache[word]) + ENTRY_BYTES for word in words)
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -218,11 +222,10 @@ class BytePairEncoder:
             owner += [number] * len(pieces)
         plain = [part for part in parts if part not in self.special]
         words, counts = split_texts(plain)
-        new = set(words).difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_WORDS:
+        if self.cached_bytes > CACHE_BYTES:
             self.cache.clear()
-            new = set(words)
-        self._learn(list(new))
+            self.cached_bytes = 0
+        self._learn(list(set(words).difference(self.cache)))
         ids, result, at, counts = list(map(self.cache.__getitem__, words)), [[] for _ in texts], 0, iter(counts)
         for number, part in zip(owner, parts):
             if part in self.special:
