@@ -62,7 +62,12 @@ class SilverSalesStream:
         self.unusable = BatchLog(spark, f"{self.root}/unusable")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = stage(sale_changes(batch), "changes")  # the state is read once
+        folder = new_folder(self.spark, "changes")
+        sale_changes(batch).write.parquet(folder)  # the state is read once
+        # A stream's own session has no adaptive execution, so the rest runs in the job's session.
+        changes = self.spark.read.parquet(folder)
+        if changes.isEmpty():
+            return
         kept = changes.where("_op = 'upsert'").select(*SALES_COLUMNS)
         if self.wh.exists("silver.sales"):
             self.wh.replace_rows(self.wh.read("silver.sales"), "silver.sales", "sale_id", "sale_date", changes.select("sale_id"), kept)
