@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockroom.functions.columns import utc_day, utc_midnight
 from stockroom.plans.reports import daily_revenue
@@ -203,41 +202,30 @@ def dq_monitor_job(spark: SparkSession, tables_dir: str, work: str | None = None
         (F.col("eligible") - F.coalesce("_first", F.lit(0))).alias("redelivered"))
 
 
-ALERT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("sale_id", "string"), ("first_ingest_ts", "timestamp"), ("customer_id", "string"),
-        ("product_id", "string"), ("quantity", "integer"), ("channel", "string")]]})
-
-
-def _first_delivery(key, pdfs, state):
-    """Emit a sale once: its earliest delivery in the first batch that brings it."""
-    import pandas as pd
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    best = None
-    for pdf in pdfs:
-        row = pdf.loc[pdf["_ingest_ts"].idxmin()]
-        if best is None or row["_ingest_ts"] < best["_ingest_ts"]:
-            best = row
-    state.update((True,))
-    yield pd.DataFrame([{"sale_id": key[0], "first_ingest_ts": best["_ingest_ts"],
-                         "customer_id": best["customer_id"], "product_id": best["product_id"],
-                         "quantity": None if pd.isna(best["quantity"]) else int(best["quantity"]),
-                         "channel": best["channel"]}])
+ALERT_COLUMNS = ["sale_id", "first_ingest_ts", "customer_id", "product_id", "quantity", "channel"]
 
 
 def new_sale_alerts_job(spark: SparkSession, tables_dir: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Emit each sale_id once, from its first delivery; emitted ids are remembered in the state store."""
+    """Emit each sale_id once, from its first delivery.
+
+    The emitted alerts are the memory: a batch leaves out the sale ids that
+    earlier batches emitted, also after a restart.
+    """
     root = work or new_folder(spark, "stream-alerts")
+    alerts = BatchLog(spark, f"{root}/alerts")
+    schema = ("sale_id string, first_ingest_ts timestamp, customer_id string, product_id string, quantity int, "
+              "channel string")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct(F.col("_ingest_ts").alias("first_ingest_ts"), *ALERT_COLUMNS[2:])).alias("_first")
+        firsts = batch.where(_is_record()).groupBy("sale_id").agg(first).select("sale_id", "_first.*")
+        if batch_id:
+            emitted = alerts.read(schema).where(F.col("_batch") < batch_id).select("sale_id")
+            firsts = firsts.join(emitted, "sale_id", "left_anti")
+        alerts.write(firsts, batch_id)
+
     stream = table_stream(spark, tables_dir, "sales_raw", max_files_per_trigger)
-    rows = stream.where(_is_record()).select("sale_id", "_ingest_ts", "customer_id", "product_id", "quantity",
-                                             "channel")
-    alerts = rows.groupBy("sale_id").applyInPandasWithState(
-        _first_delivery, ALERT_SCHEMA, "emitted boolean", "append", "NoTimeout")
-    run(lambda: alerts.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{root}/_checkpoint").option("path", f"{root}/alerts")
+    run(lambda: stream.writeStream.foreachBatch(emit).option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True).start())
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")
+    return alerts.read(schema).select(*ALERT_COLUMNS)
