@@ -27,7 +27,10 @@ def upsert_fact_from_stream(deliveries: DataFrame, wh: Warehouse, created_ts=par
     that runs again after a stop finds its own rows and keeps their keys.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = stage(batch, "sales")  # the state is read once
+        folder = new_folder(wh.spark, "sales")
+        batch.write.parquet(folder)  # the state is read once
+        # A stream's own session has no adaptive execution, without which each task would write a file a day.
+        latest = wh.spark.read.parquet(folder)
         valid = judge_sales(latest).where(~F.col("_removed") & F.col("_reason").isNull()).select(*SALES_COLUMNS)
         rows = fact_rows_at_current(valid, *[wh.read(t) for t in (
             CUSTOMER.table, PRODUCT.table, PRICING.table, "gold.dim_billing", "gold.dim_date")], created_ts)
