@@ -218,8 +218,10 @@ def new_sale_alerts_job(spark: SparkSession, tables_dir: str, work: str | None =
               "channel string")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        first = F.min(F.struct(F.col("_ingest_ts").alias("first_ingest_ts"), *ALERT_COLUMNS[2:])).alias("_first")
-        firsts = batch.where(_is_record()).groupBy("sale_id").agg(first).select("sale_id", "_first.*")
+        # Of deliveries at the same time, the one read first counts.
+        read = batch.where(_is_record()).withColumn("_line", F.monotonically_increasing_id())
+        first = F.min(F.struct(F.col("_ingest_ts").alias("first_ingest_ts"), "_line", *ALERT_COLUMNS[2:])).alias("_first")
+        firsts = read.groupBy("sale_id").agg(first).select("sale_id", "_first.*").select(*ALERT_COLUMNS)
         if batch_id:
             emitted = alerts.read(schema).where(F.col("_batch") < batch_id).select("sale_id")
             firsts = firsts.join(emitted, "sale_id", "left_anti")
