@@ -4,7 +4,8 @@ segments, weekly demand, product recommendations and customer churn.
 Training and scoring run as Spark ML pipelines on the cluster; models are
 saved to the shared scratch folder (or a folder the caller names). Train and
 test sets are split by a rule on the id, so they never mix and a rerun uses
-the same split.
+the same split. Features are written down once, since every stage of a pipeline
+reads them again.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from stockroom.operators.latest import latest_per_key
 from stockroom.plans import params
 from stockroom.plans.inputs import Inputs
 from stockroom.session import new_folder
+from stockroom.sources.warehouse import stage
 
 
 def _save(model, spark: SparkSession, name: str, folder: str | None) -> str:
@@ -264,14 +266,15 @@ def customer_churn_model(spark: SparkSession, tables_dir: str, horizon_days: int
     to the last sale day, for customers whose current version is active.
     """
     inp = Inputs(spark, tables_dir, as_of)
-    sales = inp.sales.where(F.col("sale_date") <= F.lit(as_of.date().isoformat()).cast("date"))
+    sales = stage(inp.sales.where(F.col("sale_date") <= F.lit(as_of.date().isoformat()).cast("date"))
+                  .select("customer_id", "sale_date", "gross_amount", "channel"), "sales")
     last_day = sales.agg(F.max("sale_date")).first()[0]
     cutoff = last_day - dt.timedelta(days=horizon_days)
     current = current_versions(inp.customer_versions)
     train = churn_features(sales, versions_at(inp.customer_versions, dt.datetime.combine(cutoff, dt.time())), cutoff)
     later = sales.where(F.col("sale_date") >= F.lit(cutoff.isoformat()).cast("date")).select("customer_id").distinct()
-    train = train.join(later.withColumn("_back", F.lit(1)), "customer_id", "left").withColumn(
-        "label", F.col("_back").isNull().cast("double"))
+    train = stage(train.join(later.withColumn("_back", F.lit(1)), "customer_id", "left").withColumn(
+        "label", F.col("_back").isNull().cast("double")), "customers")
     cols = ["monetary", "lines", "frequency", "recency_days", "share_store", "share_web", "share_app",
             "tenure_days", "lines_90d"]
     model = Pipeline(stages=[
