@@ -148,7 +148,7 @@ def customer_behaviour(sales: DataFrame, reference_day: str = "2025-01-01") -> D
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 5,
                              model_folder: str | None = None) -> DataFrame:
     """Cluster buying customers into ``k`` behavioural segments (k-means on standardized features)."""
-    feats = customer_behaviour(Inputs(spark, tables_dir).sales).withColumn("log_monetary", F.log1p("monetary"))
+    feats = stage(customer_behaviour(Inputs(spark, tables_dir).sales).withColumn("log_monetary", F.log1p("monetary")), "customers")
     cols = ["log_monetary", "frequency", "recency_days", "share_store", "share_web", "share_app"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
