@@ -79,7 +79,7 @@ def is_test_invoice(billing_id: str = "billing_id"):
 
 def payment_failure_model(spark: SparkSession, tables_dir: str, model_folder: str | None = None) -> DataFrame:
     """Train a gradient-boosted classifier of invoice failure on training invoices; score the test invoices."""
-    data = invoice_features(Inputs(spark, tables_dir))
+    data = stage(invoice_features(Inputs(spark, tables_dir)), "invoices")
     cats = ["payment_method", "terms", "method_terms"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],

@@ -52,7 +52,7 @@ def test_other_models_give_sane_outputs(spark, small_dir, tmp_path):
     assert churn.where((F.col("p_churn") < 0) | (F.col("p_churn") > 1)).count() == 0
 
 
-@pytest.mark.parametrize("model", [models.customer_segments_kmeans, models.customer_churn_model])
+@pytest.mark.parametrize("model", [models.customer_segments_kmeans, models.customer_churn_model, models.payment_failure_model])
 def test_scoring_reads_written_features_not_raw_sales(spark, small_dir, tmp_path, model):
     files = model(spark, small_dir, model_folder=str(tmp_path / "model")).inputFiles()
     assert files and not any("sales_raw" in f for f in files)
