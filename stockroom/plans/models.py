@@ -11,8 +11,11 @@ reads them again.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -40,6 +43,10 @@ from stockroom.session import new_folder
 from stockroom.sources.warehouse import stage
 
 
+# Customers and products that are scored against each other at a time, and the products of one step of that.
+CUSTOMER_BLOCK, PRODUCT_BLOCK, PRODUCTS_AT_ONCE = 2048, 32768, 2048
+
+
 def _save(model, spark: SparkSession, name: str, folder: str | None) -> str:
     path = folder or new_folder(spark, f"model-{name}")
     model.write().overwrite().save(path)
@@ -209,36 +216,86 @@ def demand_forecast_weekly(spark: SparkSession, tables_dir: str, horizon: int =
 
 # -- product recommendations -----------------------------------------------------------
 
+def best_new_products(customers: pa.StructArray, products: pa.StructArray, n: int) -> pa.RecordBatch:
+    """The ``n`` products with the greatest scores for each customer, without those bought already.
+
+    Products are scored from the longest factors to the shortest, so a customer is
+    done when not even the longest factor left could beat the products found.
+    """
+    matrix = lambda rows: rows.field("features").flatten().to_numpy().reshape(len(rows), -1)
+    wanted, offered, ids = matrix(customers), matrix(products), products.field("id").to_numpy()
+    bought = customers.field("bought")
+    owner, owned = pc.list_parent_indices(bought).to_numpy(), bought.flatten().to_numpy()
+    length = np.linalg.norm(offered, axis=1)
+    order = np.argsort(-length, kind="stable")
+    offered, ids, length = offered[order], ids[order], length[order]
+    by_id = np.argsort(ids)
+    place = by_id[np.minimum(np.searchsorted(ids, owned, sorter=by_id), len(ids) - 1)]
+    owner, place = owner[ids[place] == owned], place[ids[place] == owned]
+    reach = np.linalg.norm(wanted, axis=1) * 1.0001  # room for rounding
+    scores = np.full((len(wanted), n), -np.inf, np.float32)
+    found = np.full((len(wanted), n), -1, np.int32)
+    for start in range(0, len(ids), PRODUCTS_AT_ONCE):
+        open_ = np.flatnonzero(reach * length[start] >= scores.min(1))
+        if not len(open_):
+            break
+        part = slice(start, start + PRODUCTS_AT_ONCE)
+        new = np.full((len(wanted), len(ids[part])), -np.inf, np.float32)
+        new[open_] = wanted[open_] @ offered[part].T
+        here = (place >= start) & (place < start + PRODUCTS_AT_ONCE)
+        new[owner[here], place[here] - start] = -np.inf
+        rows = np.flatnonzero(new.max(1) > scores.min(1))
+        both = np.hstack([scores[rows], new[rows]])
+        best = np.argpartition(-both, n - 1, axis=1)[:, :n]
+        held = np.hstack([found[rows], np.broadcast_to(ids[part], (len(rows), len(ids[part])))])
+        scores[rows], found[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(held, best, 1)
+    row, column = np.nonzero(scores > -np.inf)
+    return pa.RecordBatch.from_arrays([customers.field("id").take(pa.array(row)), pa.array(found[row, column]),
+                                       pa.array(scores[row, column])], names=["user", "item", "score"])
+
+
+def recommend_new(customers: DataFrame, products: DataFrame, bought: DataFrame, n: int) -> DataFrame:
+    """(user, item, score, rank): the ``n`` best products by factors that each customer has not bought.
+
+    ``customers`` and ``products`` hold dense ids and factors (id, features). Every block
+    of customers meets every block of products and keeps only ``n`` of it for each customer.
+    """
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return stage(rows.groupBy(F.floor(F.col("id") / size).alias("block")).agg(
+            F.collect_list(F.struct(*rows.columns)).alias(name)).select(name), name)
+
+    baskets = bought.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("bought"))
+    pairs = blocks(customers.join(baskets, "id"), CUSTOMER_BLOCK, "customers").crossJoin(blocks(products, PRODUCT_BLOCK, "products"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(batch.column("customers"), batch.column("products")):
+                yield best_new_products(one.values, other.values, n)
+
+    found = pairs.mapInArrow(score, "user int, item int, score float")
+    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
 def product_recommendations(spark: SparkSession, tables_dir: str, n: int = 10,
                             model_folder: str | None = None) -> DataFrame:
     """Top ``n`` products each customer has not bought yet, from implicit-feedback ALS factors.
 
     Customers and products get dense integer ids from the distributed
-    ``number_rows``, so no id list is held on the driver. Customers are scored in
-    groups by how much they have bought: each gets as many candidates as its group
-    has bought at most, and ``n`` more, so ``n`` new ones are always among them.
+    ``number_rows``, so no id list is held on the driver.
     """
     from stockroom.operators.keys import number_rows
     sales = Inputs(spark, tables_dir).sales
-    bought = sales.groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("float").alias("units"))
-    users = number_rows(bought.select("customer_id").distinct(), ["customer_id"], "user", start=-1)
-    items = number_rows(bought.select("product_id").distinct(), ["product_id"], "item", start=-1)
-    users = users.withColumn("user", F.col("user").cast("int")).cache()
-    items = items.withColumn("item", F.col("item").cast("int")).cache()
-    ratings = bought.join(users, "customer_id").join(items, "product_id")
+    bought = stage(sales.groupBy("customer_id", "product_id").agg(F.sum("quantity").cast("float").alias("units")), "bought")
+    dense = lambda key, out: stage(number_rows(bought.select(key).distinct(), [key], out, start=-1).withColumn(
+        out, F.col(out).cast("int")), out)
+    users, items = dense("customer_id", "user"), dense("product_id", "item")
+    ratings = stage(bought.join(users, "customer_id").join(items, "product_id").select("user", "item", "units"), "ratings")
     als = ALS(userCol="user", itemCol="item", ratingCol="units", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.1, alpha=10.0, coldStartStrategy="drop", seed=42)
     model = als.fit(ratings)
     _save(model, spark, "product-recommendations", model_folder)
-    depth = F.ceil(F.log2(F.count("*"))).cast("int")
-    depths = ratings.groupBy("user").agg(depth.alias("depth")).cache()
-    parts = [model.recommendForUserSubset(depths.where(F.col("depth") == d), n + 2 ** d)
-             for (d,) in depths.select("depth").distinct().collect()]  # one per power of two
-    recs = reduce(DataFrame.unionByName, parts).select("user", F.explode("recommendations").alias("rec"))
-    recs = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
-    fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    top = recommend_new(model.userFactors, model.itemFactors, ratings, n)
     return top.join(users, "user").join(items, "item").select("customer_id", "rank", "product_id", "score")
 
 

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -56,3 +57,18 @@ def test_other_models_give_sane_outputs(spark, small_dir, tmp_path):
 def test_scoring_reads_written_features_not_raw_sales(spark, small_dir, tmp_path, model):
     files = model(spark, small_dir, model_folder=str(tmp_path / "model")).inputFiles()
     assert files and not any("sales_raw" in f for f in files)
+
+
+def test_recommendations_are_the_best_new_products_across_blocks(spark, monkeypatch):
+    """Factors and purchases are made up for the test."""
+    for name, size in [("CUSTOMER_BLOCK", 16), ("PRODUCT_BLOCK", 64), ("PRODUCTS_AT_ONCE", 16)]:
+        monkeypatch.setattr(models, name, size)
+    random = np.random.default_rng(1)
+    customers, products = random.normal(size=(40, 4)).astype("float32"), random.normal(size=(150, 4)).astype("float32")
+    bought = {(u, i) for u in range(40) for i in np.argsort(-customers[u] @ products.T)[:u * 3:2].tolist()} | {(0, 5)}
+    factors = lambda rows: spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "id int, features array<float>")
+    found = models.recommend_new(factors(customers), factors(products), spark.createDataFrame(list(bought), "user int, item int"), 5)
+    lists = {}
+    for r in found.orderBy("user", "rank").collect():
+        lists.setdefault(r["user"], []).append(r["item"])
+    assert lists == {u: [i for i in np.argsort(-customers[u] @ products.T).tolist() if (u, i) not in bought][:5] for u in range(40)}
