@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.llm.bpe import encode_documents
-from stockroom.llm.columns import held_out
+from stockroom.llm.columns import among, held_out
 from stockroom.llm.exact_dedup import exact_duplicates
 from stockroom.llm.jobs import published_half, read, tokenizer_file
 from stockroom.llm.language import identify_language, train_language_model
@@ -37,7 +37,9 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that ``decisions`` keeps, each doc_id once; rows without a doc_id stay."""
     decisions = stage(decisions.where("doc_id is not null").select("doc_id", "kept"), "decisions")
-    stay = docs.join(decisions.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    dropped = decisions.where("not kept").select("doc_id")
+    rows = among(docs, dropped)
+    stay = rows.where("not _maybe").unionByName(rows.where("_maybe").join(dropped, "doc_id", "left_anti")).select(*docs.columns)
     again = decisions.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not again.isEmpty():
         once = stay.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stockroom.llm.columns import among
 from tests.llm.test_documents import ODD, passage, table
 
 
@@ -21,3 +22,11 @@ def test_stages_take_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "")
         assert docs.count() == 0 and docs.columns == table(spark, []).columns
+
+
+def test_rows_are_looked_up_by_id_before_texts_are_shuffled(spark):
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    found = among(docs, docs.where("doc_id % 10 = 3"))
+    assert found.where("doc_id % 10 = 3 and not _maybe").isEmpty()
+    assert found.where("_maybe").count() < 110
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
