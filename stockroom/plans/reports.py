@@ -421,7 +421,8 @@ def monthly_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFra
     That one states the sale until the month of the next delivery, so it was
     reported for its own month if that lies in between.
     """
-    raw = Inputs(spark, tables_dir).raw("sales_raw").withColumn("_known", F.trunc(utc_day("_ingest_ts"), "month"))
+    # The file is the last thing that decides between deliveries, and no figure depends on it.
+    raw = Inputs(spark, tables_dir).raw("sales_raw").drop("_source_file").withColumn("_known", F.trunc(utc_day("_ingest_ts"), "month"))
     after = F.lead("_known").over(Window.partitionBy("sale_id").orderBy("_known"))
     # The window sorts at most one row per delivery month of a sale.
     known = judge_sales(latest_sales(raw, ["sale_id", "_known"])).withColumn("_next", after).withColumn(

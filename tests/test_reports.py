@@ -142,3 +142,9 @@ def test_identity_clusters_match_union_find(spark, small_dir):
     want = {c: find(c) for c in parent}
     got = {r.customer_id: r.cluster_id for r in analytics.customer_identity_resolution(spark, small_dir).collect()}
     assert got == want
+
+
+def test_restatement_does_not_carry_file_names(spark, small_dir):
+    plan = reports.monthly_revenue_restatement(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    scan = [line for line in plan.splitlines() if "Relation" in line]
+    assert scan and "_source_file" not in plan.replace("\n".join(scan), "")
